@@ -100,5 +100,13 @@ def log_rising(r: Column, x: Column) -> Column:
     )
 
 
+def any_true(cols: Iterable[Column]) -> Column:
+    """Logical OR of boolean columns, false when there are none."""
+    out = F.lit(False)
+    for c in cols:
+        out = out | F.coalesce(c, F.lit(False))
+    return out
+
+
 def series_window(*keys: str, order: str = "date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import exact_sum, safe_div
+from rotolab.functions.exprs import any_true, exact_sum, safe_div
 from rotolab.functions.rules import DEFAULT_CATEGORIES, GROUPS, Category, stat_key, stats_needed
 
 LEAGUE_SEASON = ("league_id", "season")
@@ -70,7 +70,7 @@ def score(
     Rows with no ranked category are dropped.
     """
     part = Window.partitionBy(*keys)
-    df = values.filter(F.greatest(*[F.col(f"ranked_{c.key}") for c in categories]))
+    df = values.filter(any_true(F.col(f"ranked_{c.key}") for c in categories))
     for c in categories:
         ranked = F.col(f"ranked_{c.key}")
         # Unranked teams sort first (null key); ranked teams with a null rate
@@ -79,7 +79,7 @@ def score(
         kname = f"_k_{c.key}"
         df = df.withColumn(kname, key)
         order = Window.partitionBy(*keys).orderBy(F.col(kname).asc_nulls_first())
-        peers = Window.partitionBy(*keys, kname)
+        peers = order.rangeBetween(Window.currentRow, Window.currentRow)
         n_unranked = F.count(F.when(~ranked, F.lit(1))).over(part)
         pts = F.rank().over(order) - n_unranked + (F.count(F.lit(1)).over(peers) - 1) / 2.0
         df = df.withColumn(f"p_{c.key}", F.when(ranked, pts.cast("double"))).withColumn(
@@ -91,7 +91,7 @@ def score(
         df = df.withColumn(f"{g}_points", total)
     df = df.withColumn("points", sum((F.col(f"{g}_points") for g in GROUPS), F.lit(0.0)))
     by_points = Window.partitionBy(*keys).orderBy(F.col("points").desc())
-    tied = Window.partitionBy(*keys, "points")
+    tied = by_points.rangeBetween(Window.currentRow, Window.currentRow)
     return df.withColumn("place", F.rank().over(by_points).cast("int")).withColumn(
         "place_avg", (F.col("place") + (F.count(F.lit(1)).over(tied) - 1) / 2.0).cast("double")
     )

@@ -7,6 +7,7 @@ the clean facts lazily; nothing runs until a job asks for a result.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,10 +53,24 @@ class Inputs:
         return parsed_feed(self.feed)
 
     @cached_property
-    def facts(self) -> DataFrame:
-        """Clean long facts of every league and season."""
+    def facts_plan(self) -> DataFrame:
+        """Clean long facts of every league and season, as a lazy plan over the feed."""
         return cleaning.clean_feed(self.feed, self.catalog)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Clean facts, written once to the shared folder and read back.
+
+        Most jobs read the facts along several branches (totals, dates,
+        calendars, fits); reading them from a season-partitioned Parquet
+        table cuts the lineage, so the feed is cleaned once per job, season
+        filters prune partitions, and a lost executor recomputes nothing
+        upstream of the table.
+        """
+        path = self.out(f"work/clean_facts-{uuid.uuid4().hex}")
+        store.write_table(self.facts_plan, path, partition_by=["season"])
+        return store.read_back(self.spark, path).select(*cleaning.FACT_COLUMNS)
+
     @cached_property
     def owner_labels(self) -> DataFrame:
         return scoring.owner_directory(self.owners)

@@ -52,7 +52,7 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     store.write_table(feed.quarantine(feed.latest_deliveries(inp.feed)), inp.out("feed_quarantine"))
     path = inp.out("clean_facts")
-    store.write_table(inp.facts, path, partition_by=["season"], dynamic=True)
+    store.write_table(inp.facts_plan, path, partition_by=["season"], dynamic=True)
     return store.read_back(spark, path).select(*FACT_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import FIXED_PLACES
+from rotolab.functions.exprs import FIXED_PLACES, any_true
 from rotolab.functions.rules import Category, group_categories, stat_key, stats_needed
 from rotolab.operators import periods, scoring
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
@@ -73,7 +73,7 @@ def category_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_scored(inp: Inputs, group: str) -> tuple[DataFrame, tuple[Category, ...]]:
     cats = group_categories(inp.categories, group)
-    scored = _scored(inp).filter(F.greatest(*[F.col(f"ranked_{c.key}") for c in cats]))
+    scored = _scored(inp).filter(any_true(F.col(f"ranked_{c.key}") for c in cats))
     return scored, cats
 
 

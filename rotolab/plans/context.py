@@ -24,8 +24,16 @@ CURRENT_SEASON = 2026
 
 @dataclass
 class Inputs:
+    """Input tables of one data folder.
+
+    With ``materialize`` the clean facts are written once to the shared
+    folder and read back; jobs that read the facts along many branches
+    (projections, odds, replays, the daily report) set it.
+    """
+
     spark: SparkSession
     data_dir: str
+    materialize: bool = False
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -59,14 +67,15 @@ class Inputs:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Clean facts, written once to the shared folder and read back.
+        """Clean facts: the lazy plan, or a table written once and read back.
 
-        Most jobs read the facts along several branches (totals, dates,
-        calendars, fits); reading them from a season-partitioned Parquet
-        table cuts the lineage, so the feed is cleaned once per job, season
+        Reading the facts from a season-partitioned Parquet table cuts the
+        lineage, so a job with many branches cleans the feed once, season
         filters prune partitions, and a lost executor recomputes nothing
         upstream of the table.
         """
+        if not self.materialize:
+            return self.facts_plan
         path = self.out(f"work/clean_facts-{uuid.uuid4().hex}")
         store.write_table(self.facts_plan, path, partition_by=["season"])
         return store.read_back(self.spark, path).select(*cleaning.FACT_COLUMNS)

@@ -51,25 +51,25 @@ def _forecast(inp: Inputs, season: int = CURRENT_SEASON) -> DataFrame:
 
 
 def smoothing_forecast(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return _forecast(Inputs(spark, data_dir), season)
+    return _forecast(Inputs(spark, data_dir, materialize=True), season)
 
 
 def forecast_path(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=True)
     pts = inp.points.filter(F.col("season") == season)
     return forecast.forecast_path(pts, _forecast(inp, season))
 
 
 def forecast_gap(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return forecast.forecast_gap(_forecast(Inputs(spark, data_dir), season))
+    return forecast.forecast_gap(_forecast(Inputs(spark, data_dir, materialize=True), season))
 
 
 def final_interval(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return forecast.final_interval(_forecast(Inputs(spark, data_dir), season))
+    return forecast.final_interval(_forecast(Inputs(spark, data_dir, materialize=True), season))
 
 
 def forecast_points_odds(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, n: int = 10000) -> DataFrame:
-    return forecast.forecast_points_odds(_forecast(Inputs(spark, data_dir), season), n)
+    return forecast.forecast_points_odds(_forecast(Inputs(spark, data_dir, materialize=True), season), n)
 
 
 def baseline_drift(
@@ -87,7 +87,7 @@ def peer_drift_resample(
     seed: int = 42,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=True)
     drift = resampling.baseline_drift(history_table(inp, season), days_left)
     current = resampling.latest_rolling(rolling_stats(inp.current_facts(season)))
     return resampling.peer_drift_resample(current, drift, n, seed)

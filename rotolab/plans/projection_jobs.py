@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.operators import fits, odds, periods, projection, series
+from rotolab.operators import fits, odds, periods, projection
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
 from rotolab.plans.series_jobs import band_table, residuals, usage_band_table
 from rotolab.sources import store
@@ -59,8 +61,15 @@ class Projections:
     def rates(self) -> DataFrame:
         return projection.projected_pitching_rates(self.end_days(), self.capped(), corrected=self.corrected)
 
+    @cached_property
+    def resid(self) -> DataFrame:
+        """The residual table of past seasons, written once for the band lookups."""
+        path = self.inp.out(f"work/residuals-{uuid.uuid4().hex}")
+        store.write_table(residuals(self.inp, self.season), path)
+        return store.read_back(self.inp.spark, path)
+
     def table(self) -> DataFrame:
-        resid = residuals(self.inp, self.season)
+        resid = self.resid
         return projection.projection_table(
             self.teams,
             self.totals(),
@@ -77,49 +86,58 @@ class Projections:
         return ls.select("league_id", F.coalesce("draws", F.lit(odds.DEFAULT_DRAWS)).alias("n"))
 
     def simulated(self, seed: int = odds.DEFAULT_SEED) -> DataFrame:
-        return odds.simulate(self.table(), self.draws(), seed, self.inp.categories)
+        """Simulated seasons drawn from the projection table.
+
+        The table (one row per team and category) is written to the shared
+        folder first, so the expansion into draws starts from a small
+        stored table rather than from the whole projection lineage.
+        """
+        path = self.inp.out(f"work/projection-{uuid.uuid4().hex}")
+        store.write_table(self.table(), path)
+        table = store.read_back(self.inp.spark, path)
+        return odds.simulate(table, self.draws(), seed, self.inp.categories)
 
     def scored(self, seed: int = odds.DEFAULT_SEED) -> DataFrame:
         return odds.scenario_standings(self.simulated(seed), self.inp.categories)
 
 
 def projected_totals(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).totals().drop("league_id")
+    return Projections(Inputs(spark, data_dir, materialize=True), season).totals().drop("league_id")
 
 
 def innings_usage(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).usage().select(
+    return Projections(Inputs(spark, data_dir, materialize=True), season).usage().select(
         "team_key", "budget", "ip_used", "pct_used", "effective_day"
     )
 
 
 def innings_end_day(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, corrected=corrected).end_days().drop("league_id")
+    return Projections(Inputs(spark, data_dir, materialize=True), season, corrected=corrected).end_days().drop("league_id")
 
 
 def projected_capped_totals(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).capped().drop("league_id")
+    return Projections(Inputs(spark, data_dir, materialize=True), season).capped().drop("league_id")
 
 
 def projected_obp(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, corrected=corrected).obp().drop("league_id")
+    return Projections(Inputs(spark, data_dir, materialize=True), season, corrected=corrected).obp().drop("league_id")
 
 
 def projected_pitching_rates(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, corrected=corrected).rates().drop("league_id")
+    return Projections(Inputs(spark, data_dir, materialize=True), season, corrected=corrected).rates().drop("league_id")
 
 
 def projection_table(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).table()
+    return Projections(Inputs(spark, data_dir, materialize=True), season).table()
 
 
 def scenario_draws(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
-    p = Projections(Inputs(spark, data_dir), season)
+    p = Projections(Inputs(spark, data_dir, materialize=True), season)
     return odds.scenario_draws(p.simulated(seed), p.inp.categories)
 
 
 def scenario_standings(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
-    scored = Projections(Inputs(spark, data_dir), season).scored(seed)
+    scored = Projections(Inputs(spark, data_dir, materialize=True), season).scored(seed)
     return scored.select("team_key", "sim", F.col("points").alias("total_points"), F.col("place_avg").alias("place"))
 
 
@@ -131,7 +149,7 @@ def win_odds(
     run_date: dt.date | str | None = None,
 ) -> DataFrame:
     """The odds job: chance of finishing alone in first; written under the run date."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=True)
     p = Projections(inp, season)
     table = with_owner(odds.win_odds(p.scored(seed)), inp).select("league_id", "team_key", "owner", "wins", "pct_win")
     if run_date is None:
@@ -147,11 +165,11 @@ def win_odds(
 
 
 def expected_finish(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=True)
     out = odds.expected_finish(Projections(inp, season).scored(seed))
     return with_owner(out, inp).select("league_id", "team_key", "owner", "avg_place").orderBy("avg_place", "team_key")
 
 
 def points_distribution(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
-    p = Projections(Inputs(spark, data_dir), season)
+    p = Projections(Inputs(spark, data_dir, materialize=True), season)
     return odds.points_distribution(p.scored(seed), p.inp.categories)

@@ -219,7 +219,7 @@ def rank_history_table(inp: Inputs) -> DataFrame:
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the standings on every date; written as the rank history table."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=True)
     path = inp.out("rank_history")
     store.write_table(rank_history_table(inp), path, partition_by=["season"])
     return store.read_back(spark, path).select("league_id", "season", "team_key", "owner", "date", "points", "place")
@@ -230,11 +230,11 @@ def _days_in_place(hist: DataFrame) -> DataFrame:
 
 
 def days_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _days_in_place(rank_history_table(Inputs(spark, data_dir)))
+    return _days_in_place(rank_history_table(Inputs(spark, data_dir, materialize=True)))
 
 
 def average_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = rank_history_table(Inputs(spark, data_dir))
+    hist = rank_history_table(Inputs(spark, data_dir, materialize=True))
     return (
         hist.groupBy(*LS, "team_key", "owner")
         .agg(F.bround(F.avg("place"), 1).alias("avg_place"))
@@ -244,7 +244,7 @@ def average_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_matrix(spark: SparkSession, data_dir: str, places: int = 16) -> DataFrame:
     """Team by place grid of dates held; places above ``places`` are not shown."""
-    counts = _days_in_place(rank_history_table(Inputs(spark, data_dir)))
+    counts = _days_in_place(rank_history_table(Inputs(spark, data_dir, materialize=True)))
     cols = [
         F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n_dates"))), F.lit(0)).cast("long").alias(f"place_{i}")
         for i in range(1, places + 1)

@@ -79,7 +79,7 @@ def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CAT
 
 def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
     """Scored simulated seasons: points per category, total and average-tie place per team and sim."""
-    return score(sims, categories, SIM_KEYS)
+    return score(sims, categories, SIM_KEYS, carry=("n",))
 
 
 def win_odds(scored: DataFrame) -> DataFrame:

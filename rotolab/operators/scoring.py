@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import any_true, exact_sum, safe_div
+from rotolab.functions.exprs import FIXED_PLACES, exact_sum, safe_div
 from rotolab.functions.rules import DEFAULT_CATEGORIES, GROUPS, Category, stat_key, stats_needed
 
 LEAGUE_SEASON = ("league_id", "season")
@@ -61,30 +61,49 @@ def score(
     values: DataFrame,
     categories: Sequence[Category] = DEFAULT_CATEGORIES,
     keys: Sequence[str] = LEAGUE_SEASON,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``p_<cat>`` points, ``n_ranked_<cat>``, group points, ``points`` and places.
 
     ``values`` has one row per team and ``keys`` with ``v_<cat>`` and
-    ``ranked_<cat>`` columns.  Places: ``place`` is 1 + the number of teams
-    with more points; ``place_avg`` lets tied teams share the mean place.
-    Rows with no ranked category are dropped.
+    ``ranked_<cat>`` columns; ``carry`` names further columns that are
+    constant per team and keys and are kept.  The categories are ranked in
+    long form: one row per team and category in which it is ranked, one
+    window partitioned by (keys, category), then one grouped aggregate back
+    to a row per team.  Places: ``place`` is 1 + the number of teams with
+    more points; ``place_avg`` lets tied teams share the mean place.  Teams
+    ranked in no category are dropped.
     """
-    part = Window.partitionBy(*keys)
-    df = values.filter(any_true(F.col(f"ranked_{c.key}") for c in categories))
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(c.name).alias("category"),
+                F.col(f"v_{c.key}").cast("double").alias("value"),
+                # Ranked teams with a null rate tie at minus infinity, below
+                # every real value.
+                F.coalesce(F.col(f"v_{c.key}") * F.lit(float(c.direction)), F.lit(float("-inf"))).alias("k"),
+                F.coalesce(F.col(f"ranked_{c.key}"), F.lit(False)).alias("ranked"),
+            )
+            for c in categories
+        ]
+    )
+    long = values.select(*keys, "team_key", *carry, F.inline(items)).filter(F.col("ranked"))
+    order = Window.partitionBy(*keys, "category").orderBy("k")
+    peers = order.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = Window.partitionBy(*keys, "category")
+    pts = long.withColumn(
+        "points", F.rank().over(order) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
+    ).withColumn("n_ranked", F.count(F.lit(1)).over(whole))
+    aggs = []
     for c in categories:
-        ranked = F.col(f"ranked_{c.key}")
-        # Unranked teams sort first (null key); ranked teams with a null rate
-        # sort next, tied at minus infinity, below every real value.
-        key = F.when(ranked, F.coalesce(F.col(f"v_{c.key}") * F.lit(float(c.direction)), F.lit(float("-inf"))))
-        kname = f"_k_{c.key}"
-        df = df.withColumn(kname, key)
-        order = Window.partitionBy(*keys).orderBy(F.col(kname).asc_nulls_first())
-        peers = order.rangeBetween(Window.currentRow, Window.currentRow)
-        n_unranked = F.count(F.when(~ranked, F.lit(1))).over(part)
-        pts = F.rank().over(order) - n_unranked + (F.count(F.lit(1)).over(peers) - 1) / 2.0
-        df = df.withColumn(f"p_{c.key}", F.when(ranked, pts.cast("double"))).withColumn(
-            f"n_ranked_{c.key}", F.count(F.when(ranked, F.lit(1))).over(part)
-        ).drop(kname)
+        hit = F.col("category") == c.name
+        aggs += [
+            F.max(F.when(hit, F.col("points"))).cast("double").alias(f"p_{c.key}"),
+            F.max(F.when(hit, F.col("value"))).alias(f"v_{c.key}"),
+            F.coalesce(F.max(F.when(hit, F.lit(True))), F.lit(False)).alias(f"ranked_{c.key}"),
+            F.max(F.when(hit, F.col("n_ranked"))).alias(f"n_ranked_{c.key}"),
+        ]
+    df = pts.groupBy(*keys, "team_key", *carry).agg(*aggs)
     for g in GROUPS:
         members = [c for c in categories if c.group == g]
         total = sum((F.coalesce(F.col(f"p_{c.key}"), F.lit(0.0)) for c in members), F.lit(0.0))
@@ -199,3 +218,38 @@ def owner_directory(owners: DataFrame) -> DataFrame:
 def display_value(c: Category, value: Column) -> Column:
     """A category value as tables show it: rates rounded half-even to their digits."""
     return F.bround(value, c.digits) if c.is_rate else value
+
+
+def replay_standings(facts: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
+    """Each team's standings as of every fact date of its league-season.
+
+    A team that has no fact on a date keeps its totals so far: the grid of
+    teams and dates comes from each league-season's short list of dates,
+    daily sums are carried forward by a cumulative window per team, and
+    every date is then scored like ordinary standings.
+    """
+    cats = tuple(categories)
+    stats = stats_needed(cats)
+    scale = 10**FIXED_PLACES
+    stat = F.col("stat_name")
+    daily_aggs = []
+    for s in stats:
+        k = stat_key(s)
+        daily_aggs.append(F.sum(F.when(stat == s, F.round(F.col("value") * scale).cast("long"))).alias(f"d_sum_{k}"))
+        daily_aggs.append(F.count(F.when(stat == s, F.lit(1))).alias(f"d_n_{k}"))
+    daily = facts.filter(stat.isin(*stats)).groupBy(*LEAGUE_SEASON, "team_key", "date").agg(*daily_aggs)
+    dates = facts.select(*LEAGUE_SEASON, "date").distinct().groupBy(*LEAGUE_SEASON).agg(F.array_sort(F.collect_list("date")).alias("_dates"))
+    teams = facts.groupBy(*LEAGUE_SEASON, "team_key").agg(F.min("date").alias("_first"))
+    grid = teams.join(dates, list(LEAGUE_SEASON)).select(
+        *LEAGUE_SEASON, "team_key", F.explode(F.filter("_dates", lambda d: d >= F.col("_first"))).alias("date")
+    )
+    w = Window.partitionBy("team_key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = grid.join(daily, [*LEAGUE_SEASON, "team_key", "date"], "left")
+    cum = []
+    for s in stats:
+        k = stat_key(s)
+        cum.append((F.sum(F.coalesce(F.col(f"d_sum_{k}"), F.lit(0))).over(w) / F.lit(float(scale))).alias(f"sum_{k}"))
+        cum.append(F.sum(F.coalesce(F.col(f"d_n_{k}"), F.lit(0))).over(w).alias(f"n_{k}"))
+    sums = carried.select(*LEAGUE_SEASON, "team_key", "date", *cum)
+    scored = score(category_values(sums, cats), cats, (*LEAGUE_SEASON, "date"))
+    return scored.select(*LEAGUE_SEASON, "team_key", "date", "points", F.col("place").cast("int").alias("place"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import FIXED_PLACES, any_true
-from rotolab.functions.rules import Category, group_categories, stat_key, stats_needed
+from rotolab.functions.exprs import any_true
+from rotolab.functions.rules import Category, group_categories
 from rotolab.operators import periods, scoring
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
 from rotolab.sources import store
@@ -182,39 +182,9 @@ def points_change(spark: SparkSession, data_dir: str, dates_back: int = 7) -> Da
 
 
 def rank_history_table(inp: Inputs) -> DataFrame:
-    """Each team's standings as of every fact date of its league-season.
-
-    A team that has no fact on a date keeps its totals so far: the grid of
-    teams and dates comes from each league-season's short list of dates,
-    daily sums are carried forward by a cumulative window per team, and
-    every date is then scored like ordinary standings.
-    """
-    facts = inp.facts
-    cats = inp.categories
-    stats = stats_needed(cats)
-    scale = 10**FIXED_PLACES
-    stat = F.col("stat_name")
-    daily_aggs = []
-    for s in stats:
-        k = stat_key(s)
-        daily_aggs.append(F.sum(F.when(stat == s, F.round(F.col("value") * scale).cast("long"))).alias(f"d_sum_{k}"))
-        daily_aggs.append(F.count(F.when(stat == s, F.lit(1))).alias(f"d_n_{k}"))
-    daily = facts.filter(stat.isin(*stats)).groupBy(*LS, "team_key", "date").agg(*daily_aggs)
-    dates = periods.league_dates(facts).groupBy(*LS).agg(F.array_sort(F.collect_list("date")).alias("_dates"))
-    teams = facts.groupBy(*LS, "team_key").agg(F.min("date").alias("_first"))
-    grid = teams.join(dates, list(LS)).select(
-        *LS, "team_key", F.explode(F.filter("_dates", lambda d: d >= F.col("_first"))).alias("date")
-    )
-    w = Window.partitionBy("team_key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = grid.join(daily, [*LS, "team_key", "date"], "left")
-    cum = []
-    for s in stats:
-        k = stat_key(s)
-        cum.append((F.sum(F.coalesce(F.col(f"d_sum_{k}"), F.lit(0))).over(w) / F.lit(float(scale))).alias(f"sum_{k}"))
-        cum.append(F.sum(F.coalesce(F.col(f"d_n_{k}"), F.lit(0))).over(w).alias(f"n_{k}"))
-    sums = carried.select(*LS, "team_key", "date", *cum)
-    scored = scoring.score(scoring.category_values(sums, cats), cats, (*LS, "date"))
-    return with_owner(scored, inp).select(*LS, "team_key", "owner", "date", "points", F.col("place").cast("int").alias("place"))
+    """Each team's standings place as of every fact date, with its owner label."""
+    hist = scoring.replay_standings(inp.facts, inp.categories)
+    return with_owner(hist, inp).select(*LS, "team_key", "owner", "date", "points", "place")
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,9 @@ FACT_COLUMNS = (
     "days_till_end",
 )
 
+# Fact columns before the calendar columns are added.
+BASE_COLUMNS = FACT_COLUMNS[:10]
+
 # On-base pairs are searched among whole numbers 1..60 of times on base and
 # plate appearances, as the daily feed never exceeds that.
 MAX_DENOMINATOR = 60
@@ -204,13 +207,22 @@ def parsed_feed(feed: DataFrame) -> DataFrame:
     return parse_values(latest)
 
 
-def clean_feed(feed: DataFrame, catalog: DataFrame, max_den: int = MAX_DENOMINATOR) -> DataFrame:
-    """The whole cleaning chain: raw feed to clean long facts (see module docs)."""
+def clean_facts_base(feed: DataFrame, catalog: DataFrame, max_den: int = MAX_DENOMINATOR) -> DataFrame:
+    """Raw feed to clean long facts without the calendar columns (one shuffle)."""
     spark = feed.sparkSession
     parsed = parsed_feed(feed).filter(F.col("ok") & F.col("stat_name").isin(*FEED_STATS))
     facts = clean_rows(parsed, ratio_candidates(spark, max_den))
-    facts = tag_groups(facts, catalog)
-    return add_calendar(facts).select(*FACT_COLUMNS)
+    return tag_groups(facts, catalog).select(*BASE_COLUMNS)
+
+
+def clean_feed(feed: DataFrame, catalog: DataFrame, max_den: int = MAX_DENOMINATOR) -> DataFrame:
+    """The whole cleaning chain: raw feed to clean long facts (see module docs).
+
+    The calendar columns need the date range of the facts themselves, so
+    this lazy form reads the chain twice; jobs write ``clean_facts_base``
+    once and add the calendar to the written table instead.
+    """
+    return add_calendar(clean_facts_base(feed, catalog, max_den)).select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -2,22 +2,24 @@
 
 x is a series' active day and y its running total.  A fit per series is a
 grouped ``regr_slope``/``regr_intercept``; the backtests refit on every day
-with the same aggregates over window frames (all days so far, or the last
+from running sums over window frames (all days so far, or the last
 ``lookback`` days), so the 180 refits of a series are one window pass
 instead of 180 separate fits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import safe_div
+from rotolab.functions.exprs import FIXED_PLACES, safe_div
 
 SERIES = ("team_key", "stat_name")
 LEAGUE_SEASON = ("league_id", "season")
 DEFAULT_LOOKBACK = 30
 BAND_DAYS = 7
+# Running totals are kept in millionths for exact sums (see exprs.FIXED_PLACES).
+Y_SCALE = 10**FIXED_PLACES
 
 
 def trend_fits(points: DataFrame) -> DataFrame:
@@ -29,22 +31,52 @@ def trend_fits(points: DataFrame) -> DataFrame:
     )
 
 
+def _line_at(n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, at: Column) -> Column:
+    """Least-squares line through points with the given sums, evaluated at ``at``.
+
+    The sums are exact whole numbers (y in millionths), so the numerator and
+    denominator of the slope are exact and only the final division rounds.
+    Null with fewer than two distinct x values, as ``regr_slope`` gives.
+    """
+    den = n * sxx - sx * sx
+    slope = safe_div((n * sxy - sx * sy).cast("double"), den.cast("double")) / F.lit(float(Y_SCALE))
+    mean_y = sy.cast("double") / n / F.lit(float(Y_SCALE))
+    mean_x = sx.cast("double") / n
+    return F.when((n >= 2) & (den != 0), mean_y + slope * (at - mean_x))
+
+
 def backtests(final_points: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Both backtests of every point in one pass over each series.
 
     ``final_points`` are series points with ``max_day`` and ``actual``.  Adds
     ``predicted_all`` (fit on days <= x) and ``predicted_trailing`` (fit on
     days in [x - lookback, x]), each evaluated at ``max_day``.
+
+    The fits need only five sums (n, x, y, xy, xx).  Running sums over the
+    days so far give the expanding fit; the trailing fit's sums are those
+    minus the running sums up to day x - lookback - 1.  Both frames grow
+    from the start of the series, so Spark updates them row by row instead
+    of re-reading a sliding frame for every day, and whole-number sums make
+    the subtraction exact.
     """
     order = Window.partitionBy(*SERIES).orderBy("active_day")
-    expanding = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    trailing = order.rangeBetween(-lookback, Window.currentRow)
-    y, x = "running_total", "active_day"
-    md = F.col("max_day")
-    return final_points.select(
-        "*",
-        (F.regr_intercept(y, x).over(expanding) + F.regr_slope(y, x).over(expanding) * md).alias("predicted_all"),
-        (F.regr_intercept(y, x).over(trailing) + F.regr_slope(y, x).over(trailing) * md).alias("predicted_trailing"),
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rangeBetween(Window.unboundedPreceding, -(lookback + 1))
+    x = F.col("active_day").cast("long")
+    y = F.round(F.col("running_total") * Y_SCALE).cast("long")
+    terms = {"n": F.lit(1).cast("long"), "sx": x, "sy": y, "sxy": x * y, "sxx": x * x}
+    cols = []
+    for name, t in terms.items():
+        cols.append(F.sum(t).over(upto).alias(f"_{name}"))
+        cols.append(F.coalesce(F.sum(t).over(before), F.lit(0).cast("long")).alias(f"_{name}_old"))
+    sums = final_points.select("*", *cols)
+    md = F.col("max_day").cast("double")
+    full = [F.col(f"_{k}") for k in terms]
+    trail = [F.col(f"_{k}") - F.col(f"_{k}_old") for k in terms]
+    return sums.select(
+        *final_points.columns,
+        _line_at(*full, md).alias("predicted_all"),
+        _line_at(*trail, md).alias("predicted_trailing"),
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotolab.functions.exprs import keyed_normal
@@ -22,7 +22,35 @@ from rotolab.operators.scoring import score
 
 DEFAULT_DRAWS = 10000
 DEFAULT_SEED = 42
-SIM_KEYS = ("league_id", "sim")
+SIM_BLOCK = 100
+SIM_KEYS = ("league_id", "block", "sim")
+
+
+def spread_draws(df: DataFrame, n: Column, group: Sequence[str], block: int = SIM_BLOCK) -> DataFrame:
+    """Expand each row into draws ``sim`` = 1..n, partitioned by (group, block).
+
+    ``block`` = (sim - 1) div ``block`` is added as a column.  The shuffle
+    moves one row per input row and block, not one per draw, and uses an
+    explicit partition count (the session's shuffle partitions), which
+    adaptive execution keeps, so a small input still spreads its draws over
+    the cluster.  A group's rows of one block always share a task.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_int = n.cast("int")
+    blocks = df.withColumn("_n", n_int).select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / block).cast("int"))).alias("block")
+    )
+    spread = blocks.repartition(parts, *group, "block")
+    first = F.col("block") * block + 1
+    last = F.least((F.col("block") + 1) * block, F.col("_n"))
+    return spread.select("*", F.explode(F.sequence(first, last)).alias("sim")).drop("_n")
+
+
+def with_block(sims: DataFrame, block: int = SIM_BLOCK) -> DataFrame:
+    """Add the block column to draws made elsewhere (block = (sim - 1) div ``block``)."""
+    if "block" in sims.columns:
+        return sims
+    return sims.withColumn("block", F.floor((F.col("sim") - 1) / block).cast("int"))
 
 
 def team_projections(proj: DataFrame, draws: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
@@ -52,15 +80,18 @@ def simulate(
     moments give a null value, which ranks lowest.
     """
     wide = team_projections(proj, draws, categories)
-    sims = wide.select("*", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("sim"))
+    # The text keys of a team and category are hashed once per team; each
+    # draw then hashes only that number and the sim.
+    keys = [F.xxhash64(F.lit(seed), F.col("team_key"), F.lit(c.name)).alias(f"_key_{c.key}") for c in categories]
+    sims = spread_draws(wide.select("*", *keys), F.col("n"), ("league_id",))
     cols = []
     for c in categories:
         p = F.col(f"proj_{c.key}")
-        z = keyed_normal(seed, "team_key", F.lit(c.name), "sim")
+        z = keyed_normal(seed, f"_key_{c.key}", "sim")
         value = (p["center"] + p["err_mean"] + p["err_sd"] * z) * p["factor"]
         cols.append(value.alias(f"v_{c.key}"))
         cols.append(p.isNotNull().alias(f"ranked_{c.key}"))
-    return sims.select("league_id", "team_key", "sim", "n", *cols)
+    return sims.select("league_id", "block", "team_key", "sim", "n", *cols)
 
 
 def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
@@ -79,7 +110,7 @@ def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CAT
 
 def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
     """Scored simulated seasons: points per category, total and average-tie place per team and sim."""
-    return score(sims, categories, SIM_KEYS, carry=("n",))
+    return score(with_block(sims), categories, SIM_KEYS, carry=("n",))
 
 
 def win_odds(scored: DataFrame) -> DataFrame:

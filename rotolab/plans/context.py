@@ -1,8 +1,8 @@
 """Shared inputs of the jobs: the tables of one data folder and the clean facts.
 
 Every job takes a Spark session and the folder holding the input tables.  An
-``Inputs`` object reads each table once (with its explicit schema) and builds
-the clean facts lazily; nothing runs until a job asks for a result.
+``Inputs`` object reads each table once (with its explicit schema) and
+cleans the feed the first time a job asks for the facts.
 """
 
 from __future__ import annotations
@@ -24,16 +24,10 @@ CURRENT_SEASON = 2026
 
 @dataclass
 class Inputs:
-    """Input tables of one data folder.
-
-    With ``materialize`` the clean facts are written once to the shared
-    folder and read back; jobs that read the facts along many branches
-    (projections, odds, replays, the daily report) set it.
-    """
+    """Input tables of one data folder."""
 
     spark: SparkSession
     data_dir: str
-    materialize: bool = False
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -61,24 +55,24 @@ class Inputs:
         return parsed_feed(self.feed)
 
     @cached_property
-    def facts_plan(self) -> DataFrame:
-        """Clean long facts of every league and season, as a lazy plan over the feed."""
-        return cleaning.clean_feed(self.feed, self.catalog)
+    def facts_base(self) -> DataFrame:
+        """Clean facts without calendar columns, written once and read back.
+
+        The cleaning chain (latest-delivery pick, parsing, derived rows) is
+        the costly part of every job and the facts feed several branches of
+        most plans (date bounds, active days, standings).  Writing them once
+        to a season-partitioned Parquet table in the shared folder means the
+        chain runs once per job, season filters prune partitions, and a lost
+        executor recomputes nothing upstream of the table.
+        """
+        path = self.out(f"work/clean_base-{uuid.uuid4().hex}")
+        store.write_table(cleaning.clean_facts_base(self.feed, self.catalog), path, partition_by=["season"])
+        return store.read_back(self.spark, path).select(*cleaning.BASE_COLUMNS)
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Clean facts: the lazy plan, or a table written once and read back.
-
-        Reading the facts from a season-partitioned Parquet table cuts the
-        lineage, so a job with many branches cleans the feed once, season
-        filters prune partitions, and a lost executor recomputes nothing
-        upstream of the table.
-        """
-        if not self.materialize:
-            return self.facts_plan
-        path = self.out(f"work/clean_facts-{uuid.uuid4().hex}")
-        store.write_table(self.facts_plan, path, partition_by=["season"])
-        return store.read_back(self.spark, path).select(*cleaning.FACT_COLUMNS)
+        """Clean facts with season calendar columns, over the written base table."""
+        return cleaning.add_calendar(self.facts_base).select(*cleaning.FACT_COLUMNS)
 
     @cached_property
     def owner_labels(self) -> DataFrame:
@@ -95,6 +89,14 @@ class Inputs:
         """Series points: facts on active days with their running totals."""
         return series.series_points(self.facts)
 
+    def season_points(self, season: int) -> DataFrame:
+        """Series points of one season; the filter reaches the scan before any window."""
+        return series.series_points(self.current_facts(season))
+
+    def past_points(self, season: int = CURRENT_SEASON) -> DataFrame:
+        """Series points of the seasons before ``season``, filtered before any window."""
+        return series.series_points(self.past_facts(season))
+
     def out(self, table: str) -> str:
         return store.output_path(self.spark, self.data_dir, table)
 

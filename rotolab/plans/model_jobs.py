@@ -46,30 +46,30 @@ def _forecast(inp: Inputs, season: int = CURRENT_SEASON) -> DataFrame:
     facts = inp.current_facts(season)
     clock = periods.season_clock(facts, inp.league_seasons)
     horizons = clock.select("league_id", (F.greatest(F.col("n_left"), F.lit(0)) + 1).alias("horizon"))
-    pts = inp.points.filter(F.col("season") == season)
+    pts = inp.season_points(season)
     return forecast.smoothing_forecast(pts, horizons)
 
 
 def smoothing_forecast(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return _forecast(Inputs(spark, data_dir, materialize=True), season)
+    return _forecast(Inputs(spark, data_dir), season)
 
 
 def forecast_path(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    inp = Inputs(spark, data_dir, materialize=True)
-    pts = inp.points.filter(F.col("season") == season)
+    inp = Inputs(spark, data_dir)
+    pts = inp.season_points(season)
     return forecast.forecast_path(pts, _forecast(inp, season))
 
 
 def forecast_gap(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return forecast.forecast_gap(_forecast(Inputs(spark, data_dir, materialize=True), season))
+    return forecast.forecast_gap(_forecast(Inputs(spark, data_dir), season))
 
 
 def final_interval(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return forecast.final_interval(_forecast(Inputs(spark, data_dir, materialize=True), season))
+    return forecast.final_interval(_forecast(Inputs(spark, data_dir), season))
 
 
 def forecast_points_odds(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, n: int = 10000) -> DataFrame:
-    return forecast.forecast_points_odds(_forecast(Inputs(spark, data_dir, materialize=True), season), n)
+    return forecast.forecast_points_odds(_forecast(Inputs(spark, data_dir), season), n)
 
 
 def baseline_drift(
@@ -87,7 +87,7 @@ def peer_drift_resample(
     seed: int = 42,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    inp = Inputs(spark, data_dir, materialize=True)
+    inp = Inputs(spark, data_dir)
     drift = resampling.baseline_drift(history_table(inp, season), days_left)
     current = resampling.latest_rolling(rolling_stats(inp.current_facts(season)))
     return resampling.peer_drift_resample(current, drift, n, seed)

@@ -58,7 +58,7 @@ def trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtested(inp: Inputs, current_season: int = CURRENT_SEASON, lookback: int = fits.DEFAULT_LOOKBACK) -> DataFrame:
     """Both backtests of every point of the seasons before ``current_season``."""
-    past = inp.points.filter(F.col("season") < current_season)
+    past = inp.past_points(current_season)
     return fits.backtests(series.final_values(past), lookback)
 
 
@@ -109,7 +109,7 @@ def band_table(inp: Inputs, current_season: int = CURRENT_SEASON, resid: DataFra
 
 
 def residual_band(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
-    return band_table(Inputs(spark, data_dir, materialize=True), current_season)
+    return band_table(Inputs(spark, data_dir), current_season)
 
 
 def usage_band_table(inp: Inputs, current_season: int = CURRENT_SEASON, resid: DataFrame | None = None) -> DataFrame:
@@ -126,7 +126,7 @@ def usage_band_table(inp: Inputs, current_season: int = CURRENT_SEASON, resid: D
 
 
 def usage_residual_band(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
-    return usage_band_table(Inputs(spark, data_dir, materialize=True), current_season).drop("league_id")
+    return usage_band_table(Inputs(spark, data_dir), current_season).drop("league_id")
 
 
 def history_table(inp: Inputs, current_season: int = CURRENT_SEASON) -> DataFrame:

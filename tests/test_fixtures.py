@@ -225,3 +225,37 @@ def test_distribution_fits(spark):
     w = {r["x"]: (r["observed"], r["expected"]) for r in check.filter(F.col("stat_name") == "W").collect()}
     assert sorted(w) == list(range(9)) and w[4][0] == 0
     assert w[0][1] == pytest.approx(8 * math.exp(-2.5))
+
+
+def test_backtests_match_direct_fits(spark):
+    # Made-up series with gaps in the active days, fractional innings-like
+    # totals and a flat stretch, checked against one least-squares fit per day.
+    import numpy as np
+
+    days = [1, 2, 4, 5, 6, 9, 10, 11, 15, 16]
+    totals = [1.0, 1.0, 2.333, 4.0, 4.0, 7.667, 9.0, 9.0, 13.333, 15.0]
+    pts = spark.createDataFrame(
+        [("t", "IP", d, y) for d, y in zip(days, totals)],
+        "team_key string, stat_name string, active_day int, running_total double",
+    )
+    tested = fits.backtests(series.final_values(pts), lookback=4).orderBy("active_day").collect()
+    for i, r in enumerate(tested):
+        for col, lo in (("predicted_all", -10**9), ("predicted_trailing", days[i] - 4)):
+            xs = [d for d in days[: i + 1] if d >= lo]
+            ys = [y for d, y in zip(days, totals) if d >= lo and d <= days[i]]
+            if len(set(xs)) < 2:
+                assert r[col] is None
+            else:
+                slope, icpt = np.polyfit(xs, ys, 1)
+                assert r[col] == pytest.approx(icpt + slope * 16, rel=1e-9)
+
+
+def test_spread_draws_covers_every_sim_once(spark):
+    base = spark.createDataFrame([(1, "a", 250), (1, "b", 250), (2, "c", 7)], "league_id long, team_key string, n int")
+    sims = odds.spread_draws(base, F.col("n"), ("league_id",), block=100)
+    got = sorted((r["team_key"], r["sim"], r["block"]) for r in sims.collect())
+    want = sorted((t, s, (s - 1) // 100) for t, n in (("a", 250), ("b", 250), ("c", 7)) for s in range(1, n + 1))
+    assert got == want
+    # Every team of a league in one block sits in the same task.
+    tasks = sims.select("league_id", "block", F.spark_partition_id().alias("p")).distinct()
+    assert tasks.groupBy("league_id", "block").count().filter("count > 1").count() == 0

@@ -24,10 +24,17 @@ CURRENT_SEASON = 2026
 
 @dataclass
 class Inputs:
-    """Input tables of one data folder."""
+    """Input tables of one data folder.
+
+    ``materialize`` (the default) writes the clean facts once per job; a job
+    whose plan reads the facts along a single branch and never uses the
+    calendar columns sets it to False and cleans in the same pass as its own
+    work (Catalyst then drops the unused calendar join).
+    """
 
     spark: SparkSession
     data_dir: str
+    materialize: bool = True
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -65,6 +72,8 @@ class Inputs:
         chain runs once per job, season filters prune partitions, and a lost
         executor recomputes nothing upstream of the table.
         """
+        if not self.materialize:
+            return cleaning.clean_facts_base(self.feed, self.catalog)
         path = self.out(f"work/clean_base-{uuid.uuid4().hex}")
         store.write_table(cleaning.clean_facts_base(self.feed, self.catalog), path, partition_by=["season"])
         return store.read_back(self.spark, path).select(*cleaning.BASE_COLUMNS)

@@ -95,11 +95,11 @@ def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.season_bounds(Inputs(spark, data_dir).facts)
+    return cleaning.season_bounds(Inputs(spark, data_dir, materialize=False).facts)
 
 
 def season_clock(spark: SparkSession, data_dir: str, today: dt.date | str | None = None) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     return periods.season_clock(inp.facts, inp.league_seasons, today)
 
 
@@ -116,7 +116,7 @@ def as_of_facts(spark: SparkSession, data_dir: str, dates_back: int = 7) -> Data
 
 
 def stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.stat_totals(Inputs(spark, data_dir).facts)
+    return scoring.stat_totals(Inputs(spark, data_dir, materialize=False).facts)
 
 
 def owner_directory(spark: SparkSession, data_dir: str) -> DataFrame:

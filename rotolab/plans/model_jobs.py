@@ -14,7 +14,7 @@ DEFAULT_DAYS_LEFT = 40
 
 
 def nbinom_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.nbinom_moments(Inputs(spark, data_dir).facts)
+    return distributions.nbinom_moments(Inputs(spark, data_dir, materialize=False).facts)
 
 
 def poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def poisson_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nbinom_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.nbinom_fit(Inputs(spark, data_dir).facts)
+    return distributions.nbinom_fit(Inputs(spark, data_dir, materialize=False).facts)
 
 
 def fit_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def bayesian_bootstrap(
     spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42, season: int = CURRENT_SEASON
 ) -> DataFrame:
     """Replicates of each current team's mean daily value of every counting stat."""
-    facts = Inputs(spark, data_dir).current_facts(season).filter(F.col("stat_name").isin(*resampling.DRIFT_STATS))
+    facts = Inputs(spark, data_dir, materialize=False).current_facts(season).filter(F.col("stat_name").isin(*resampling.DRIFT_STATS))
     return resampling.bayesian_bootstrap(
         facts, ["team_key", "stat_name"], ["team_key", "stat_name", "date"], "value", n=n, seed=seed
     )

@@ -26,7 +26,7 @@ USAGE_STATS = ("W", "SV", "K", "Runs Allowed", "WH Allowed")
 
 
 def active_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.active_day_index(Inputs(spark, data_dir).facts)
+    return series.active_day_index(Inputs(spark, data_dir, materialize=False).facts)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = Inputs(spark, data_dir).facts.select("team_key", "stat_name", "date", "value")
+    facts = Inputs(spark, data_dir, materialize=False).facts.select("team_key", "stat_name", "date", "value")
     return series.rolling_stats(facts)
 
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = Inputs(spark, data_dir).facts
+    facts = Inputs(spark, data_dir, materialize=False).facts
     totals = series.running_totals(facts)
     return series.gap_to_leader(totals).select("team_key", "stat_name", "date", "running_total", "leader_total", "gap")
 

@@ -67,7 +67,7 @@ def pitching_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     return scoring.category_points_long(_scored(inp), inp.categories)
 
 
@@ -79,7 +79,7 @@ def _group_scored(inp: Inputs, group: str) -> tuple[DataFrame, tuple[Category, .
 
 def group_points_table(spark: SparkSession, data_dir: str, group: str = "hit") -> DataFrame:
     """Hitting (or pitching) table of five category points and their sum, highest first."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     scored, cats = _group_scored(inp, group)
     owners = inp.owners.select("team_key", "manager", "name")
     return (
@@ -98,7 +98,7 @@ def group_points_table(spark: SparkSession, data_dir: str, group: str = "hit") -
 
 def group_stats_table(spark: SparkSession, data_dir: str, group: str = "hit") -> DataFrame:
     """Hitting (or pitching) table of category values with the group's points total."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     scored, cats = _group_scored(inp, group)
     owners = inp.owners.select("team_key", "manager", "name")
     return (
@@ -120,7 +120,7 @@ def group_stats_table(spark: SparkSession, data_dir: str, group: str = "hit") ->
 
 def best_in_group(spark: SparkSession, data_dir: str, group: str = "hit") -> DataFrame:
     """Group table pairing each category value with its points, by the group's points total."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     scored, cats = _group_scored(inp, group)
     pairs = []
     for i, c in enumerate(cats):
@@ -134,18 +134,18 @@ def best_in_group(spark: SparkSession, data_dir: str, group: str = "hit") -> Dat
 
 
 def standings_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     return stats_table(_scored(inp), inp)
 
 
 def standings_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     return points_table(_scored(inp), inp)
 
 
 def standings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall standings as one row per team and numeric column."""
-    inp = Inputs(spark, data_dir)
+    inp = Inputs(spark, data_dir, materialize=False)
     wide = stats_table(_scored(inp), inp)
     names = [c for c in wide.columns if c not in (*LS, "team_key", "owner")]
     return wide.unpivot(

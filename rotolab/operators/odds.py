@@ -110,6 +110,8 @@ def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CAT
 
 def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
     """Scored simulated seasons: points per category, total and average-tie place per team and sim."""
+    if "block" in sims.columns:
+        return score(sims, categories, SIM_KEYS, carry=("n",), cluster=False)
     return score(with_block(sims), categories, SIM_KEYS, carry=("n",))
 
 

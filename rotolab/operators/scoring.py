@@ -62,6 +62,7 @@ def score(
     categories: Sequence[Category] = DEFAULT_CATEGORIES,
     keys: Sequence[str] = LEAGUE_SEASON,
     carry: Sequence[str] = (),
+    cluster: bool = True,
 ) -> DataFrame:
     """Add ``p_<cat>`` points, ``n_ranked_<cat>``, group points, ``points`` and places.
 
@@ -73,7 +74,14 @@ def score(
     to a row per team.  Places: ``place`` is 1 + the number of teams with
     more points; ``place_avg`` lets tied teams share the mean place.  Teams
     ranked in no category are dropped.
+
+    With ``cluster`` the per-team rows are hash-partitioned by ``keys`` first,
+    so the rank window, the regroup per team and the place window all reuse
+    that one exchange (each of their groupings contains ``keys``).  Callers
+    whose rows are already partitioned on a subset of ``keys`` pass False.
     """
+    if cluster:
+        values = values.repartition(*keys)
     items = F.array(
         *[
             F.struct(

@@ -179,14 +179,20 @@ def season_bounds(facts: DataFrame) -> DataFrame:
 def add_calendar(facts: DataFrame) -> DataFrame:
     """Add start_date, end_date, day_of_season (0-based) and days_till_end.
 
-    The date range is a grouped aggregate (one row per league-season, partial
-    aggregation on the map side) joined back; it is never a window over a
-    whole league, which would put the largest league in one task.
+    The date range is a grouped aggregate (one row per league-season,
+    partial aggregation on the map side).  It is attached to the team table
+    first and the facts join it by team: a join keyed by league-season would
+    send every fact of the largest league to one task, while a team holds
+    one season of its own rows.  It is never a window over a whole league.
     """
     bounds = facts.groupBy("league_id", "season").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date")
     )
-    return facts.join(bounds, ["league_id", "season"], "left").select(
+    teams = facts.groupBy("league_id", "season", "team_key").agg(F.max("date").alias("_last"))
+    team_bounds = teams.join(bounds, ["league_id", "season"]).select(
+        "league_id", "season", "team_key", "start_date", "end_date"
+    )
+    return facts.join(team_bounds, ["league_id", "season", "team_key"], "left").select(
         *facts.columns,
         "start_date",
         "end_date",

@@ -20,14 +20,22 @@ def league_dates(facts: DataFrame) -> DataFrame:
     return facts.select(*LEAGUE_SEASON, "date").distinct()
 
 
+def _dates_back(facts: DataFrame) -> DataFrame:
+    """(league_id, season, date, back): each fact date and its distance in days from the league-season's latest date.
+
+    Facts join this small table on (league_id, season, date), so the rows
+    of the largest league spread over its dates rather than meeting in one
+    task as a join on the league-season alone would make them.
+    """
+    d = league_dates(facts)
+    last = d.groupBy(*LEAGUE_SEASON).agg(F.max("date").alias("_last"))
+    return d.join(last, list(LEAGUE_SEASON)).select(*LEAGUE_SEASON, "date", F.datediff("_last", "date").alias("back"))
+
+
 def trailing_window(facts: DataFrame, days: int = 7) -> DataFrame:
     """Facts from the last ``days`` calendar days of each league-season, ending at its latest date."""
-    last = facts.groupBy(*LEAGUE_SEASON).agg(F.max("date").alias("_last"))
-    return (
-        facts.join(last, list(LEAGUE_SEASON))
-        .filter(F.datediff("_last", "date").between(0, days - 1))
-        .drop("_last")
-    )
+    keep = _dates_back(facts).filter(F.col("back").between(0, days - 1)).drop("back")
+    return facts.join(keep, [*LEAGUE_SEASON, "date"], "left_semi")
 
 
 def trailing_windows(facts: DataFrame, widths: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
@@ -36,14 +44,14 @@ def trailing_windows(facts: DataFrame, widths: tuple[int, ...] = (7, 14, 30)) ->
     Each fact is repeated once per width it falls in, so one aggregate can
     score every window; no union of separate plans is needed.
     """
-    last = facts.groupBy(*LEAGUE_SEASON).agg(F.max("date").alias("_last"))
     w = F.explode(F.array(*[F.lit(int(x)) for x in widths])).alias("window_days")
-    return (
-        facts.join(last, list(LEAGUE_SEASON))
+    tags = (
+        _dates_back(facts)
         .select("*", w)
-        .filter(F.datediff("_last", "date").between(0, F.col("window_days") - 1))
-        .drop("_last")
+        .filter(F.col("back").between(0, F.col("window_days") - 1))
+        .drop("back")
     )
+    return facts.join(tags, [*LEAGUE_SEASON, "date"])
 
 
 def dates_before_last(facts: DataFrame, dates_back: int = 7) -> DataFrame:

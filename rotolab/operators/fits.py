@@ -193,9 +193,12 @@ def residual_band(resid: DataFrame, current_day: DataFrame, current_stats: DataF
     league and stat directly, pooled over teams and seasons.
     """
     past = resid.filter((F.col("resid_type") == "all") & (F.col("season") < current_season))
-    inband = past.join(current_day, "league_id").filter(
-        F.col("active_day").between(F.col("day") - band, F.col("day"))
+    # The band's whole days as rows, so residuals join on (league, day): a
+    # league's past residuals spread over their days instead of one task.
+    band_days = current_day.select(
+        "league_id", F.explode(F.sequence(F.col("day") - band, F.col("day"))).alias("active_day")
     )
+    inband = past.join(band_days, ["league_id", "active_day"])
     moments = inband.groupBy("league_id", "stat_name").agg(
         F.avg("residual").alias("err_mean"),
         F.stddev_samp("residual").alias("err_sd"),

@@ -259,3 +259,16 @@ def test_spread_draws_covers_every_sim_once(spark):
     # Every team of a league in one block sits in the same task.
     tasks = sims.select("league_id", "block", F.spark_partition_id().alias("p")).distinct()
     assert tasks.groupBy("league_id", "block").count().filter("count > 1").count() == 0
+
+
+def test_keyed_normal_moments_and_partitioning(spark):
+    from rotolab.functions.exprs import keyed_normal
+
+    ids = spark.range(200000).withColumn("team_key", F.concat(F.lit("t"), (F.col("id") % 97).cast("string")))
+    draws = ids.withColumn("z", keyed_normal(42, "team_key", "id"))
+    m = draws.agg(F.avg("z").alias("mean"), F.stddev("z").alias("sd"), F.kurtosis("z").alias("kurt")).first()
+    assert abs(m["mean"]) < 0.01 and abs(m["sd"] - 1.0) < 0.01 and abs(m["kurt"]) < 0.05
+    # The same keys give the same draws however the rows are partitioned.
+    again = ids.repartition(7, "team_key").withColumn("z2", keyed_normal(42, "team_key", "id"))
+    diff = draws.join(again, "id").filter(F.col("z") != F.col("z2")).count()
+    assert diff == 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov
+from rotolab.llm import hidden_markov, simhash
 from rotolab.llm.common import fold
 
 
@@ -18,3 +18,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = hidden_markov.score_texts(docs, fold(F.col("doc_id"), 10) != 0)
     return scored.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document of its near-duplicate group."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov, simhash
+from rotolab.llm import hidden_markov, passages, simhash
 from rotolab.llm.common import fold
 
 
@@ -13,6 +13,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _plain(text: str):
+    """The words of a text column joined by single spaces; null counts as no words."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+
+
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from nine tenths of them; one tenth stays held out."""
     docs = _table(spark, data_dir, "documents")
@@ -23,3 +28,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document of its near-duplicate group."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document loses to passages of 13 words seen in a smaller document, and a digest of the rest."""
+    cut = passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(_plain("text").cast("binary"), 256).alias("kept_sha256"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov, passages, simhash
+from rotolab.llm import hidden_markov, packing, passages, simhash
 from rotolab.llm.common import fold
 
 
@@ -34,3 +36,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words each document loses to passages of 13 words seen in a smaller document, and a digest of the rest."""
     cut = passages.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(_plain("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pieces of all documents in training sequences of 4096 tokens, with a checksum of each piece's ids."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_texts(_table(spark, data_dir, "documents"), tokenizer)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov, packing, passages, simhash
+from rotolab.llm import hidden_markov, mixing, nearest, packing, passages, simhash
 from rotolab.llm.common import fold
 
 
@@ -43,3 +43,18 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_texts(_table(spark, data_dir, "documents"), tokenizer)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words the training mix takes of every document so that its sources weigh 1, 2 and 3 in turn."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return mixed.withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, on components rounded to 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = _table(spark, data_dir, "embeddings").where(usable).withColumn("embedding", steps)
+    found = nearest.top_matches(rows, F.col("vec_id") % 50 == 0, 5)
+    return found.withColumn("score", F.col("score").cast("long"))

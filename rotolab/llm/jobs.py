@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov, mixing, nearest, packing, passages, simhash
+from rotolab.llm import hidden_markov, language, mixing, nearest, packing, passages, quality, simhash
 from rotolab.llm.common import fold
 
 
@@ -58,3 +58,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _table(spark, data_dir, "embeddings").where(usable).withColumn("embedding", steps)
     found = nearest.top_matches(rows, F.col("vec_id") % 50 == 0, 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.predict_languages(docs, fold(F.col("doc_id"), 5) != 0)
+    return found.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = quality.quality_scores(docs, labels, fold(F.col("doc_id"), 5) != 0)
+    return scored.withColumn("held_out", ~F.col("learned")).drop("learned")

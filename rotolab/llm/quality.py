@@ -8,7 +8,10 @@ is the quantile of the scores that matches the share of bad labels.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +38,26 @@ def shape_features(text: bytes) -> np.ndarray:
     return np.concatenate([np.sqrt(pairs), more]).astype(np.float32)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *, sample: int = 4000, rivals: int = 8, cut: float = 0.3) -> DataFrame:
-    """Quality of every whole text from 0 to 1; texts under ``cut`` count as bad.
+@dataclass
+class Ranker:
+    """Fitted scores: ``border`` is the score at the cut; without one every text gets 0.5."""
 
-    ``labels`` holds 1 for good and 0 for bad by id; only rows where ``learn`` holds teach.
-    ``sample`` bounds the labelled rows of each kind that are compared, each bad one with
-    ``rivals`` good ones.  Returns the id, ``learned``, ``score`` and ``predicted`` (1 if the
-    score is at least ``cut``).  Null texts are scored as empty; without labels of both
-    kinds every score is 0.5.
-    """
+    weights: np.ndarray
+    middle: np.ndarray
+    spread: np.ndarray
+    border: float | None
+    cut: float
+
+    def __call__(self, features: list[bytes]) -> np.ndarray:
+        x = np.frombuffer(b"".join(features), np.float32).reshape(-1, SIZE)
+        if self.border is None:
+            return np.full(len(x), 0.5)
+        worth = ((x - self.middle) / self.spread) @ self.weights
+        return 1 / (1 + (1 - self.cut) / self.cut * np.exp(np.clip(self.border - worth, -500, 500)))
+
+
+def measure_texts(docs: DataFrame, learn, id_col: str, text_col: str) -> DataFrame:
+    """The features of every whole text, written once: id, learned, features."""
 
     def measure(batches):
         for batch in batches:
@@ -51,34 +65,60 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn, id_col: str = "doc
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["id", "learned", "features"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    seen = saved(rows.mapInArrow(measure, f"id {kind}, learned boolean, features binary"), "shapes")
+    return saved(rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, learned boolean, features binary"), "shapes")
+
+
+def fit_ranker(seen: DataFrame, labels: DataFrame, id_col: str, label_col: str, sample: int, rivals: int, cut: float) -> Ranker:
     marks = labels.select(F.col(id_col).alias("label id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     known = seen.where("learned").join(marks, F.col("id") == F.col("label id")).select("id", "label", "features")
     share = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    weights, middle, spread, border = np.zeros(SIZE), np.zeros(SIZE), np.ones(SIZE), None
-    if len(share) == 2:
-        taken = bounded_sample(known, F.col("id"), "label", sample).orderBy("id", "label").toArrow()
-        x = np.frombuffer(b"".join(taken["features"].to_pylist()), np.float32).reshape(-1, SIZE).astype(float)
-        middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
-        x, y = (x - middle) / spread, taken["label"].to_numpy()
-        good, bad = x[y == 1], x[y == 0]
-        if len(good) and len(bad):
-            pick = np.random.default_rng(11).integers(0, len(good), (len(bad), rivals))
-            weights = fit_preferences(good[pick].reshape(-1, SIZE), np.repeat(bad, rivals, axis=0))
-            # The cut leaves as large a share of the labelled rows below as is marked bad.
-            worth = np.r_[np.full(len(good), share[1] / len(good)), np.full(len(bad), share[0] / len(bad))]
-            scores = np.r_[good @ weights, bad @ weights]
-            order = np.argsort(scores)
-            at = np.searchsorted(np.cumsum(worth[order]), share[0])
-            border = float(scores[order[min(at, len(order) - 1)]])
+    none = Ranker(np.zeros(SIZE), np.zeros(SIZE), np.ones(SIZE), None, cut)
+    if len(share) < 2:
+        return none
+    taken = bounded_sample(known, F.col("id"), "label", sample).orderBy("id", "label").toArrow()
+    x, y = np.frombuffer(b"".join(taken["features"].to_pylist()), np.float32).reshape(-1, SIZE).astype(float), taken["label"].to_numpy()
+    if len(set(y)) < 2:
+        return none
+    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+    x = (x - middle) / spread
+    good, bad = x[y == 1], x[y == 0]
+    pick = np.random.default_rng(11).integers(0, len(good), (len(bad), rivals))
+    weights = fit_preferences(good[pick].reshape(-1, SIZE), np.repeat(bad, rivals, axis=0))
+    # As large a share of the labelled rows lies below the border as is marked bad.
+    stands_for = np.r_[np.full(len(good), share[1] / len(good)), np.full(len(bad), share[0] / len(bad))]
+    scores = np.r_[good @ weights, bad @ weights]
+    order = np.argsort(scores)
+    at = np.searchsorted(np.cumsum(stands_for[order]), share[0] * (1 + 1e-9), side="right")
+    return Ranker(weights, middle, spread, float(scores[order[min(at, len(order) - 1)]]), cut)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *, sample: int = 4000, rivals: int = 8, cut: float = 0.3) -> DataFrame:
+    """Quality of every whole text from 0 to 1; texts under ``cut`` count as bad.
+
+    ``labels`` holds 1 for good and 0 for bad by id; only rows where ``learn`` holds teach.
+    ``sample`` bounds the labelled rows of each kind that are compared, each bad one with
+    ``rivals`` good ones.  Returns the id, ``learned``, ``score`` and ``predicted`` (1 if the
+    score is at least ``cut``).  Null texts are scored as empty; without labels of both
+    kinds every score is 0.5.
+    """
+    seen = measure_texts(docs, learn, id_col, text_col)
+    ranker = fit_ranker(seen, labels, id_col, label_col, sample, rivals, cut)
 
     def score(batches):
         for batch in batches:
-            x = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float32).reshape(-1, SIZE)
-            worth = ((x - middle) / spread) @ weights
-            value = np.full(len(x), 0.5) if border is None else 1 / (1 + (1 - cut) / cut * np.exp(np.clip(border - worth, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(value)], ["id", "learned", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ranker(batch.column(2).to_pylist()))], ["id", "learned", "score"])
 
-    scored = seen.mapInArrow(score, f"id {kind}, learned boolean, score double")
+    scored = seen.mapInArrow(score, f"id {seen.schema['id'].dataType.simpleString()}, learned boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= cut).cast("int")).withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *, sample: int = 4000, rivals: int = 8, cut: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``cut``, learned from all labels; rows stay where they are."""
+    seen = measure_texts(docs, F.lit(True), id_col, text_col)
+    ranker = fit_ranker(seen, labels, id_col, label_col, sample, rivals, cut)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(ranker([shape_features((t or "").encode()).tobytes() for t in texts]))
+
+    return docs.where(score(F.col(text_col)) >= cut)

@@ -52,7 +52,7 @@ class Ranker:
         x = np.frombuffer(b"".join(features), np.float32).reshape(-1, SIZE)
         if self.border is None:
             return np.full(len(x), 0.5)
-        worth = ((x - self.middle) / self.spread) @ self.weights
+        worth = (((x - self.middle) / self.spread) @ self.weights).round(9)  # the same in every batch
         return 1 / (1 + (1 - self.cut) / self.cut * np.exp(np.clip(self.border - worth, -500, 500)))
 
 

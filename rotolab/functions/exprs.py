@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values carry at most six decimals (AVG has five, innings one), so a sum of
@@ -33,9 +33,18 @@ def exact_sum(c: str | Column, places: int = FIXED_PLACES) -> Column:
     return F.sum(F.round(col(c) * scale).cast("long")) / F.lit(float(scale))
 
 
-def half_even(c: str | Column, places: int) -> Column:
-    """Round half to even, as scoring tables display values."""
-    return F.bround(col(c), places)
+def whole_units(c: str | Column) -> Column:
+    """A decimal value as a whole number of its last place, so that sums and quotients see no float error."""
+    return F.round(col(c) * 10**FIXED_PLACES).cast("long")
+
+
+def half_even_mean(total: Column, n: int, places: int) -> Column:
+    """Mean of ``n`` values with ``total`` whole units, rounded half to even in whole numbers."""
+    step = F.lit(n * 10 ** (FIXED_PLACES - places)).cast("long")
+    rest = F.pmod(total, step)
+    below = ((total - rest) / step).cast("long")
+    up = (2 * rest > step) | ((2 * rest == step) & (F.pmod(below, F.lit(2)) == 1))
+    return (below + up.cast("long")) / F.lit(float(10**places))
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -43,30 +52,6 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def average_rank(order_key: Column, partition: Iterable[str | Column]) -> Column:
-    """Ascending rank where ties share the mean of the places they cover.
-
-    Nulls sort first, so they tie for the lowest rank.  With N rows the
-    largest key gets N: this is how rotisserie points are awarded.
-    """
-    w = Window.partitionBy(*partition).orderBy(order_key.asc_nulls_first())
-    peers = w.rangeBetween(Window.currentRow, Window.currentRow)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
-
-
-def min_rank_desc(score: Column, partition: Iterable[str | Column]) -> Column:
-    """1 + the number of rows with a higher score (ties share the lowest)."""
-    w = Window.partitionBy(*partition).orderBy(score.desc_nulls_last())
-    return F.rank().over(w)
-
-
-def average_rank_desc(score: Column, partition: Iterable[str | Column]) -> Column:
-    """Place by descending score where ties share the mean place (1.5)."""
-    w = Window.partitionBy(*partition).orderBy(score.desc_nulls_last())
-    peers = w.rangeBetween(Window.currentRow, Window.currentRow)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
-
-
 def keyed_uniform(seed: int, *keys: str | Column, salt: int = 0) -> Column:
     """A uniform draw in (0, 1) that depends only on the seed and the keys.
 
@@ -106,7 +91,3 @@ def any_true(cols: Iterable[Column]) -> Column:
     for c in cols:
         out = out | F.coalesce(c, F.lit(False))
     return out
-
-
-def series_window(*keys: str, order: str = "date") -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order)

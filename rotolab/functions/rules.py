@@ -51,19 +51,14 @@ GROUPS = ("hit", "pitch")
 # Stats whose daily values are whole-number counts.
 COUNT_STATS = ("R", "RBI", "SB", "TB", "H", "AB", "OB", "PA", "W", "SV", "K", "Runs Allowed", "WH Allowed")
 
-MAX_RULES = 64
-
 
 def rules_from_table(rules: DataFrame) -> tuple[Category, ...]:
     """Read a ``category_rules`` table into Category objects.
 
-    The table is configuration with one row per scoring category, so it is
-    read to the driver to build column expressions.  Its size is checked
-    first; a table that grew like data would be an error, not a rule set.
+    The table is configuration with one row per scoring category, however many
+    there are, so it is read to the driver to build column expressions.
     """
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"category_rules holds more than {MAX_RULES} rows; it is not a rule table")
+    rows = rules.collect()
     order = {c.name: i for i, c in enumerate(DEFAULT_CATEGORIES)}
     cats = [
         Category(

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import FIXED_PLACES, exact_sum, safe_div
+from rotolab.functions.exprs import FIXED_PLACES, exact_sum, safe_div, whole_units
 from rotolab.functions.rules import DEFAULT_CATEGORIES, GROUPS, Category, stat_key, stats_needed
 
 LEAGUE_SEASON = ("league_id", "season")
@@ -49,7 +49,8 @@ def category_values(sums: DataFrame, categories: Sequence[Category] = DEFAULT_CA
     for c in categories:
         num = F.col(f"sum_{stat_key(c.numerator)}")
         if c.is_rate:
-            value = safe_div(num * F.lit(c.scale), F.col(f"sum_{stat_key(c.denominator)}"))
+            # Whole numbers on both sides: equal ratios give equal quotients, so their tie holds.
+            value = safe_div(whole_units(num) * F.lit(c.scale), whole_units(f"sum_{stat_key(c.denominator)}"))
         else:
             value = num
         cols.append(value.cast("double").alias(f"v_{c.key}"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.functions.exprs import FIXED_PLACES
+from rotolab.functions.exprs import FIXED_PLACES, half_even_mean, whole_units
 
 SERIES = ("team_key", "stat_name")
 LEAGUE_SEASON = ("league_id", "season")
@@ -63,7 +63,7 @@ def rolling_stats(facts: DataFrame, widths: tuple[int, ...] = ROLLING_WIDTHS) ->
     for k in widths:
         w = base.rowsBetween(1 - k, Window.currentRow)
         full = F.count("value").over(w) == k
-        cols.append(F.when(full, F.bround(F.avg("value").over(w), 3)).alias(f"mean_{k}"))
+        cols.append(F.when(full, half_even_mean(F.sum(whole_units("value")).over(w), k, 3)).alias(f"mean_{k}"))
         cols.append(F.when(full, F.stddev_samp("value").over(w)).alias(f"sd_{k}"))
     return facts.select("*", *cols)
 

@@ -32,7 +32,7 @@ def feed_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = feed.latest_deliveries(inp.feed).select(*SNAPSHOT_COLUMNS)
     path = inp.out("feed_snapshot")
     store.write_table(snap, path)
-    return store.read_back(spark, path).select(*SNAPSHOT_COLUMNS)
+    return store.read_back(spark, path, snap.schema).select(*SNAPSHOT_COLUMNS)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +41,19 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     q = feed.quarantine(feed.latest_deliveries(inp.feed))
     path = inp.out("feed_quarantine")
     store.write_table(q, path)
-    return store.read_back(spark, path)
+    return store.read_back(spark, path, q.schema)
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cleaning job; writes clean facts partitioned by season and the quarantine table.
 
-    Overwriting whole season partitions makes a rerun give the same table.
+    The table is replaced as a whole, so it holds the seasons of the feed and no others.
     """
     inp = Inputs(spark, data_dir)
     store.write_table(feed.quarantine(feed.latest_deliveries(inp.feed)), inp.out("feed_quarantine"))
     path = inp.out("clean_facts")
-    store.write_table(inp.facts, path, partition_by=["season"], dynamic=True)
-    return store.read_back(spark, path).select(*FACT_COLUMNS)
+    store.write_table(inp.facts, path, partition_by=["season"])
+    return store.read_back(spark, path, inp.facts.schema).select(*FACT_COLUMNS)
 
 
 def split_hits_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:

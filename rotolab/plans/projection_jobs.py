@@ -32,22 +32,26 @@ class Projections:
     def points(self) -> DataFrame:
         return self.inp.season_points(self.season)
 
-    @property
+    @cached_property
     def fits(self) -> DataFrame:
-        return fits.trend_fits(self.points)
+        """One line per series, fitted and written once for all projections that continue it."""
+        path = self.inp.out(f"work/fits-{uuid.uuid4().hex}")
+        lines = fits.trend_fits(self.points)
+        store.write_table(lines, path)
+        return store.read_back(self.inp.spark, path, lines.schema)
 
     @property
     def teams(self) -> DataFrame:
         return self.facts.select("league_id", "season", "team_key").distinct()
 
-    def totals(self) -> DataFrame:
-        return projection.projected_totals(self.fits)
+    def totals(self, horizon: int = projection.DEFAULT_HORIZON) -> DataFrame:
+        return projection.projected_totals(self.fits, horizon)
 
-    def usage(self) -> DataFrame:
-        return projection.innings_usage(self.facts, self.inp.league_seasons)
+    def usage(self, days: int = projection.DEFAULT_USAGE_DAYS) -> DataFrame:
+        return projection.innings_usage(self.facts, self.inp.league_seasons, days)
 
-    def end_days(self) -> DataFrame:
-        return projection.innings_end_day(self.fits, self.inp.league_seasons, corrected=self.corrected)
+    def end_days(self, cap: int = projection.DEFAULT_CAP) -> DataFrame:
+        return projection.innings_end_day(self.fits, self.inp.league_seasons, cap, corrected=self.corrected)
 
     def capped(self) -> DataFrame:
         return projection.projected_capped_totals(self.fits, self.end_days())
@@ -101,26 +105,26 @@ class Projections:
         return odds.scenario_standings(self.simulated(seed), self.inp.categories)
 
 
-def projected_totals(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).totals().drop("league_id")
+def projected_totals(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, horizon: int = projection.DEFAULT_HORIZON) -> DataFrame:
+    return Projections(Inputs(spark, data_dir), season).totals(horizon).drop("league_id")
 
 
-def innings_usage(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season).usage().select(
+def innings_usage(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, days: int = projection.DEFAULT_USAGE_DAYS) -> DataFrame:
+    return Projections(Inputs(spark, data_dir), season).usage(days).select(
         "team_key", "budget", "ip_used", "pct_used", "effective_day"
     )
 
 
-def innings_end_day(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, corrected=corrected).end_days().drop("league_id")
+def innings_end_day(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, cap: int = projection.DEFAULT_CAP, corrected: bool = False) -> DataFrame:
+    return Projections(Inputs(spark, data_dir), season, corrected=corrected).end_days(cap).drop("league_id")
 
 
 def projected_capped_totals(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     return Projections(Inputs(spark, data_dir), season).capped().drop("league_id")
 
 
-def projected_obp(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, corrected=corrected).obp().drop("league_id")
+def projected_obp(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, today: dt.date | str | None = None, corrected: bool = False) -> DataFrame:
+    return Projections(Inputs(spark, data_dir), season, today, corrected).obp().drop("league_id")
 
 
 def projected_pitching_rates(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:

@@ -142,5 +142,6 @@ def history_rollover(spark: SparkSession, data_dir: str, current_season: int = C
     """
     inp = Inputs(spark, data_dir)
     path = inp.out("history")
-    store.write_table(history_table(inp, current_season), path, partition_by=["season"], dynamic=True)
-    return store.read_back(spark, path).filter(F.col("season") < current_season).select(*HISTORY_COLUMNS)
+    history = history_table(inp, current_season)
+    store.write_table(history, path, partition_by=["season"], dynamic=True)
+    return store.read_back(spark, path, history.schema).filter(F.col("season") < current_season).select(*HISTORY_COLUMNS)

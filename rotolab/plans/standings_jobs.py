@@ -191,8 +191,9 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay of the standings on every date; written as the rank history table."""
     inp = Inputs(spark, data_dir)
     path = inp.out("rank_history")
-    store.write_table(rank_history_table(inp), path, partition_by=["season"])
-    return store.read_back(spark, path).select("league_id", "season", "team_key", "owner", "date", "points", "place")
+    history = rank_history_table(inp)
+    store.write_table(history, path, partition_by=["season"])
+    return store.read_back(spark, path, history.schema).select("league_id", "season", "team_key", "owner", "date", "points", "place")
 
 
 def _days_in_place(hist: DataFrame) -> DataFrame:

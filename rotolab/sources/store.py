@@ -2,7 +2,7 @@
 
 Jobs write to the shared folder the cluster names in ``spark.checkpoint.dir``
 so every executor sees the same files and a lost executor loses nothing.  A
-session without that setting (a laptop or a test) gets a fresh folder of its
+local session without that setting (a laptop or a test) gets a fresh folder of its
 own, which is then also set as the checkpoint folder.
 """
 
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         key = id(sc)
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="rotolab-")
@@ -55,8 +57,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a written table; with its ``schema``, one without any row reads back as well."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema=None, null_token: str = "NA") -> DataFrame:

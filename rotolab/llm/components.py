@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotolab.llm.common import saved
@@ -13,10 +13,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _contract(pairs: DataFrame, keep) -> DataFrame:
-    """Link the neighbours of each node ``a`` to the smallest of them and itself."""
-    least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
-    moved = pairs.where(keep).join(least, "a").select(F.col("b").alias("a"), F.col("to").alias("b"))
-    return moved.union(least.select("a", F.col("to").alias("b"))).where("a > b").distinct()
+    """Link the neighbours of each node ``a`` to the smallest of them and itself, in one shuffle."""
+    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
+    moved = F.when(keep, F.struct(F.col("b").alias("a"), F.col("to").alias("b")))
+    own = F.struct("a", F.col("to").alias("b"))
+    return pairs.withColumn("to", least).select(F.explode(F.array(moved, own)).alias("x")).select("x.a", "x.b").where("a > b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,6 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         seen = state
         large = _contract(_both_ways(links), F.col("b") > F.col("a"))
-        links = saved(_contract(large, F.lit(True)), "links")
+        links = saved(_contract(large, F.lit(True)).distinct(), "links")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rotolab.llm.common import saved
 
-BLOCK = 16384  # vectors solved together
+BLOCK = 2048  # vectors solved together; a crowded group becomes many blocks
 
 
 def _matrix(column) -> np.ndarray:

@@ -18,8 +18,9 @@ share one exchange, and each window partition holds one league's teams.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rotolab.functions.exprs import FIXED_PLACES, exact_sum, safe_div, whole_units
@@ -229,6 +230,46 @@ def display_value(c: Category, value: Column) -> Column:
     return F.bround(value, c.digits) if c.is_rate else value
 
 
+def daily_sums(facts: DataFrame, stats: Sequence[str], keys: Sequence[str] = (*LEAGUE_SEASON, "team_key", "date")) -> DataFrame:
+    """Sum in whole units (``d_sum_<stat>``) and row count (``d_n_<stat>``) of each stat per team and date."""
+    stat = F.col("stat_name")
+    aggs = []
+    for s in stats:
+        k = stat_key(s)
+        aggs.append(F.sum(F.when(stat == s, whole_units("value"))).alias(f"d_sum_{k}"))
+        aggs.append(F.count(F.when(stat == s, F.lit(1))).alias(f"d_n_{k}"))
+    return facts.filter(stat.isin(*stats)).groupBy(*keys).agg(*aggs)
+
+
+def sums_over(stats: Sequence[str], window: WindowSpec) -> list[Column]:
+    """``sum_<stat>`` and ``n_<stat>`` of the daily sums within ``window``."""
+    cols = []
+    for s in stats:
+        k = stat_key(s)
+        cols.append((F.sum(F.coalesce(F.col(f"d_sum_{k}"), F.lit(0))).over(window) / F.lit(float(10**FIXED_PLACES))).alias(f"sum_{k}"))
+        cols.append(F.sum(F.coalesce(F.col(f"d_n_{k}"), F.lit(0))).over(window).alias(f"n_{k}"))
+    return cols
+
+
+def league_date_lists(facts: DataFrame) -> DataFrame:
+    """Each league-season's fact dates in one short array, ``dates``."""
+    return facts.select(*LEAGUE_SEASON, "date").distinct().groupBy(*LEAGUE_SEASON).agg(F.array_sort(F.collect_list("date")).alias("dates"))
+
+
+def team_days(facts: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Daily sums of every team on each fact date of its league-season from its own first; null where it has none."""
+    teams = facts.groupBy(*LEAGUE_SEASON, "team_key").agg(F.min("date").alias("_first"))
+    grid = teams.join(league_date_lists(facts), list(LEAGUE_SEASON)).select(
+        *LEAGUE_SEASON, "team_key", F.explode(F.filter("dates", lambda d: d >= F.col("_first"))).alias("date")
+    )
+    return grid.join(daily_sums(facts, stats), [*LEAGUE_SEASON, "team_key", "date"], "left")
+
+
+def _replayed(sums: DataFrame, categories: Sequence[Category], keys: Sequence[str]) -> DataFrame:
+    scored = score(category_values(sums, categories), categories, keys)
+    return scored.select(*keys, "team_key", "points", F.col("place").cast("int").alias("place"))
+
+
 def replay_standings(facts: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
     """Each team's standings as of every fact date of its league-season.
 
@@ -237,28 +278,55 @@ def replay_standings(facts: DataFrame, categories: Sequence[Category] = DEFAULT_
     daily sums are carried forward by a cumulative window per team, and
     every date is then scored like ordinary standings.
     """
-    cats = tuple(categories)
-    stats = stats_needed(cats)
-    scale = 10**FIXED_PLACES
-    stat = F.col("stat_name")
-    daily_aggs = []
-    for s in stats:
-        k = stat_key(s)
-        daily_aggs.append(F.sum(F.when(stat == s, F.round(F.col("value") * scale).cast("long"))).alias(f"d_sum_{k}"))
-        daily_aggs.append(F.count(F.when(stat == s, F.lit(1))).alias(f"d_n_{k}"))
-    daily = facts.filter(stat.isin(*stats)).groupBy(*LEAGUE_SEASON, "team_key", "date").agg(*daily_aggs)
-    dates = facts.select(*LEAGUE_SEASON, "date").distinct().groupBy(*LEAGUE_SEASON).agg(F.array_sort(F.collect_list("date")).alias("_dates"))
-    teams = facts.groupBy(*LEAGUE_SEASON, "team_key").agg(F.min("date").alias("_first"))
-    grid = teams.join(dates, list(LEAGUE_SEASON)).select(
-        *LEAGUE_SEASON, "team_key", F.explode(F.filter("_dates", lambda d: d >= F.col("_first"))).alias("date")
-    )
-    w = Window.partitionBy("team_key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = grid.join(daily, [*LEAGUE_SEASON, "team_key", "date"], "left")
-    cum = []
-    for s in stats:
-        k = stat_key(s)
-        cum.append((F.sum(F.coalesce(F.col(f"d_sum_{k}"), F.lit(0))).over(w) / F.lit(float(scale))).alias(f"sum_{k}"))
-        cum.append(F.sum(F.coalesce(F.col(f"d_n_{k}"), F.lit(0))).over(w).alias(f"n_{k}"))
-    sums = carried.select(*LEAGUE_SEASON, "team_key", "date", *cum)
-    scored = score(category_values(sums, cats), cats, (*LEAGUE_SEASON, "date"))
-    return scored.select(*LEAGUE_SEASON, "team_key", "date", "points", F.col("place").cast("int").alias("place"))
+    stats = stats_needed(tuple(categories))
+    so_far = Window.partitionBy(*LEAGUE_SEASON, "team_key").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = team_days(facts, stats).select(*LEAGUE_SEASON, "team_key", "date", *sums_over(stats, so_far))
+    return _replayed(sums, categories, (*LEAGUE_SEASON, "date"))
+
+
+def replay_trailing(facts: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES, widths: Sequence[int] = (7, 30)) -> DataFrame:
+    """Standings over the last ``window_days`` calendar days, as of every fact date, for each of ``widths``.
+
+    The windows of one team are sums over ranges of its own daily rows, at
+    most one per day, so no fact is repeated per date it counts for.
+    """
+    stats = stats_needed(tuple(categories))
+    team = Window.partitionBy(*LEAGUE_SEASON, "team_key").orderBy(F.unix_date("date").cast("long"))
+    windows = [F.struct(F.lit(int(w)).alias("window_days"), *sums_over(stats, team.rangeBetween(1 - w, 0))).alias(f"last_{w}") for w in widths]
+    days = team_days(facts, stats).select(*LEAGUE_SEASON, "team_key", "date", *windows)
+    sums = days.select(*LEAGUE_SEASON, "team_key", "date", F.inline(F.array(*[f"last_{w}" for w in widths])))
+    return _replayed(sums, categories, ("window_days", *LEAGUE_SEASON, "date"))
+
+
+def replay_changes(changes: DataFrame, dates: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
+    """Standings on every date from dated changes of the teams' sums.
+
+    ``changes`` has ``d_sum_<stat>`` and ``d_n_<stat>`` per league-season,
+    team and ``date``, the day from which they count; ``dates`` lists the
+    dates to score per league-season, as ``league_date_lists`` does.
+    """
+    stats = stats_needed(tuple(categories))
+    teams = changes.select(*LEAGUE_SEASON, "team_key").distinct()
+    asked = teams.join(dates, list(LEAGUE_SEASON)).select(*LEAGUE_SEASON, "team_key", F.explode("dates").alias("date"), F.lit(True).alias("asked"))
+    so_far = Window.partitionBy(*LEAGUE_SEASON, "team_key").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = changes.unionByName(asked, allowMissingColumns=True)
+    sums = both.select(*LEAGUE_SEASON, "team_key", "date", "asked", *sums_over(stats, so_far)).filter("asked").drop("asked")
+    return _replayed(sums, categories, (*LEAGUE_SEASON, "date"))
+
+
+def corrected_rules(facts: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> tuple[DataFrame, tuple[Category, ...]]:
+    """Facts and rules that score innings in outs and count the at-bats of days without a time on base.
+
+    Innings as written (6.1 is six and a third) become outs, and rates per
+    inning are scaled by three.  A team-day with an on-base rate of 0 has
+    its at-bats as plate appearances, which the rate alone cannot tell.
+    """
+    stat, value = F.col("stat_name"), F.col("value")
+    day = Window.partitionBy("team_key", "date")
+    blank = F.max(F.when(stat == "OBP", value == 0)).over(day)
+    at_bats = F.coalesce(F.max(F.when(stat == "AB", value)).over(day), F.lit(0.0))
+    outs = F.round(F.floor(value) * 3 + (value - F.floor(value)) * 10)
+    days = facts.withColumns({"_blank": blank, "_ab": at_bats})
+    fixed = F.when(stat == "IP", outs).when((stat == "PA") & F.col("_blank"), F.col("_ab")).otherwise(value)
+    rules = tuple(replace(c, scale=c.scale * 3) if c.denominator == "IP" else c for c in categories)
+    return days.withColumn("value", fixed).drop("_blank", "_ab"), rules

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.operators import cleaning, feed, periods, scoring
+from rotolab.operators import cleaning, feed, periods, revisions, scoring
 from rotolab.operators.cleaning import FACT_COLUMNS
-from rotolab.plans.context import Inputs
+from rotolab.plans.context import CURRENT_SEASON, Inputs
 from rotolab.sources import store
 
 SNAPSHOT_COLUMNS = (
@@ -123,6 +123,15 @@ def owner_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).owner_labels
 
 
-def latest_date(df: DataFrame) -> dt.date | None:
-    """The latest fact date: one scalar brought to the driver."""
-    return df.agg(F.max("date")).first()[0]
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries to request again: every team, date and stat that never came."""
+    inp = Inputs(spark, data_dir)
+    return revisions.feed_gaps(inp.feed, inp.owners, inp.league_seasons, inp.catalog)
+
+
+def season_csv_archive(feed: DataFrame, catalog: DataFrame, path: str, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """Clean the finished seasons of ``feed``, replace the CSV archive at ``path`` with them and read it back."""
+    base = cleaning.clean_facts_base(feed, catalog).filter(F.col("season") < current_season)
+    facts = cleaning.add_calendar(base).select(*FACT_COLUMNS)
+    store.write_csv(facts, path)
+    return store.scan_csv(spark=feed.sparkSession, path=path, schema=facts.schema)

@@ -73,8 +73,9 @@ class Projections:
         return store.read_back(self.inp.spark, path)
 
     def table(self) -> DataFrame:
+        """The projection table; corrected, residuals (predicted minus actual) are taken off the projections."""
         resid = self.resid
-        return projection.projection_table(
+        table = projection.projection_table(
             self.teams,
             self.totals(),
             self.capped(),
@@ -84,6 +85,7 @@ class Projections:
             usage_band_table(self.inp, self.season, resid),
             self.inp.categories,
         )
+        return table.withColumn("err_mean", F.lit(0.0) - F.col("err_mean")) if self.corrected else table
 
     def draws(self) -> DataFrame:
         ls = self.inp.league_seasons.filter(F.col("season") == self.season)
@@ -135,6 +137,11 @@ def projection_table(spark: SparkSession, data_dir: str, season: int = CURRENT_S
     return Projections(Inputs(spark, data_dir), season).table()
 
 
+def projection_table_corrected(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """The projection table with budget day, residual sign, on-base divisor and innings put right."""
+    return Projections(Inputs(spark, data_dir), season, corrected=True).table()
+
+
 def scenario_draws(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
     p = Projections(Inputs(spark, data_dir), season)
     return odds.scenario_draws(p.simulated(seed), p.inp.categories)

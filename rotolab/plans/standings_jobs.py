@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotolab.functions.exprs import any_true
-from rotolab.functions.rules import Category, group_categories
-from rotolab.operators import periods, scoring
+from rotolab.functions.rules import Category, group_categories, stats_needed
+from rotolab.operators import periods, revisions, scoring
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
 from rotolab.sources import store
 
@@ -39,7 +39,7 @@ def points_table(scored: DataFrame, inp: Inputs, keys: Sequence[str] = ()) -> Da
     )
 
 
-def stats_table(scored: DataFrame, inp: Inputs) -> DataFrame:
+def stats_table(scored: DataFrame, inp: Inputs, keys: Sequence[str] = ()) -> DataFrame:
     """Standings showing category values (rates rounded after ranking) and average-tie place."""
     cats = inp.categories
     cols = []
@@ -50,7 +50,7 @@ def stats_table(scored: DataFrame, inp: Inputs) -> DataFrame:
                 cols.append(v.alias(c.key))
         cols.append(F.col(f"{g}_points"))
     return with_owner(scored, inp).select(
-        *LS, "team_key", "owner", *cols, "points", F.col("place_avg").alias("place")
+        *keys, *LS, "team_key", "owner", *cols, "points", F.col("place_avg").alias("place")
     )
 
 
@@ -71,9 +71,9 @@ def category_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.category_points_long(_scored(inp), inp.categories)
 
 
-def _group_scored(inp: Inputs, group: str) -> tuple[DataFrame, tuple[Category, ...]]:
+def _group_scored(inp: Inputs, group: str, scored: DataFrame | None = None) -> tuple[DataFrame, tuple[Category, ...]]:
     cats = group_categories(inp.categories, group)
-    scored = _scored(inp).filter(any_true(F.col(f"ranked_{c.key}") for c in cats))
+    scored = (_scored(inp) if scored is None else scored).filter(any_true(F.col(f"ranked_{c.key}") for c in cats))
     return scored, cats
 
 
@@ -120,8 +120,11 @@ def group_stats_table(spark: SparkSession, data_dir: str, group: str = "hit") ->
 
 def best_in_group(spark: SparkSession, data_dir: str, group: str = "hit") -> DataFrame:
     """Group table pairing each category value with its points, by the group's points total."""
-    inp = Inputs(spark, data_dir, materialize=False)
-    scored, cats = _group_scored(inp, group)
+    return best_table(Inputs(spark, data_dir, materialize=False), group)
+
+
+def best_table(inp: Inputs, group: str, scored: DataFrame | None = None) -> DataFrame:
+    scored, cats = _group_scored(inp, group, scored)
     pairs = []
     for i, c in enumerate(cats):
         pairs.append(F.when(F.col(f"ranked_{c.key}"), F.col(f"v_{c.key}")).alias(f"c{i + 1}"))
@@ -138,6 +141,13 @@ def standings_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_table(_scored(inp), inp)
 
 
+def standings_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings with innings summed as outs and hitless days counted by their at-bats."""
+    inp = Inputs(spark, data_dir, materialize=False)
+    facts, rules = scoring.corrected_rules(inp.facts, inp.categories)
+    return stats_table(scoring.standings(facts, rules), inp)
+
+
 def standings_points(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir, materialize=False)
     return points_table(_scored(inp), inp)
@@ -161,11 +171,22 @@ def trailing_standings(spark: SparkSession, data_dir: str, widths: tuple[int, ..
     return points_table(scored, inp, keys=("window_days",))
 
 
+def trailing_stats(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
+    """What each team hit and pitched over the last 7, 14 and 30 calendar days."""
+    inp = Inputs(spark, data_dir)
+    facts = periods.trailing_windows(inp.facts, widths)
+    return stats_table(_scored(inp, facts, ("window_days", *LS)), inp, keys=("window_days",))
+
+
 def points_change(spark: SparkSession, data_dir: str, dates_back: int = 7) -> DataFrame:
     """Points now minus points before the last ``dates_back`` observed dates, matched by team."""
     inp = Inputs(spark, data_dir)
-    now = points_table(_scored(inp), inp)
-    before = points_table(_scored(inp, periods.as_of_dates_back(inp.facts, dates_back)), inp)
+    return change_table(inp, points_table(_scored(inp), inp), inp.facts, dates_back)
+
+
+def change_table(inp: Inputs, now: DataFrame, facts: DataFrame, dates_back: int) -> DataFrame:
+    """``now``, a points table of ``facts``, against the standings ``dates_back`` observed dates ago."""
+    before = points_table(_scored(inp, periods.as_of_dates_back(facts, dates_back)), inp)
     cols = [c for c in now.columns if c not in (*LS, "team_key", "owner", "place")]
     b = before.select("team_key", *[F.col(c).alias(f"_b_{c}") for c in cols])
     return (
@@ -181,9 +202,9 @@ def points_change(spark: SparkSession, data_dir: str, dates_back: int = 7) -> Da
     )
 
 
-def rank_history_table(inp: Inputs) -> DataFrame:
+def rank_history_table(inp: Inputs, facts: DataFrame | None = None) -> DataFrame:
     """Each team's standings place as of every fact date, with its owner label."""
-    hist = scoring.replay_standings(inp.facts, inp.categories)
+    hist = scoring.replay_standings(inp.facts if facts is None else facts, inp.categories)
     return with_owner(hist, inp).select(*LS, "team_key", "owner", "date", "points", "place")
 
 
@@ -196,12 +217,49 @@ def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_back(spark, path, history.schema).select("league_id", "season", "team_key", "owner", "date", "points", "place")
 
 
-def _days_in_place(hist: DataFrame) -> DataFrame:
+def rank_history_trailing(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Each team's place over the last 7 and 30 days, as of every date of its season."""
+    inp = Inputs(spark, data_dir)
+    hist = scoring.replay_trailing(inp.facts, inp.categories, widths)
+    return with_owner(hist, inp).select("window_days", *LS, "team_key", "owner", "date", "points", "place")
+
+
+def standings_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's standings as its report showed them, beside the same day's standings from all deliveries."""
+    inp = Inputs(spark, data_dir)
+    changes = revisions.reported_changes(inp.feed, inp.catalog, stats_needed(inp.categories))
+    then = scoring.replay_changes(changes, scoring.league_date_lists(inp.facts), inp.categories)
+    then = then.select("team_key", "date", F.col("points").alias("points_then"), F.col("place").alias("place_then"))
+    now = rank_history_table(inp).withColumnsRenamed({"points": "points_now", "place": "place_now"})
+    return now.join(then, ["team_key", "date"], "left").select(
+        *LS, "team_key", "owner", "date", "points_then", "place_then", "points_now", "place_now"
+    )
+
+
+def manager_records(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """Every manager's finished seasons, titles, best and mean place in each league, shared places included.
+
+    Managers are told apart by id; the name shown is that of the latest season.
+    """
+    inp = Inputs(spark, data_dir, materialize=False)
+    places = _scored(inp, inp.past_facts(current_season)).select(*LS, "team_key", "place")
+    teams = places.join(inp.owners.select("team_key", "manager_id", "manager"), "team_key")
+    return teams.groupBy("league_id", "manager_id").agg(
+        F.min(F.struct(-F.col("season"), "team_key", "manager"))["manager"].alias("manager"),
+        F.countDistinct("season").alias("n_seasons"),
+        F.count_if(F.col("place") == 1).alias("titles"),
+        F.min("place").cast("int").alias("best_place"),
+        F.avg("place").alias("avg_place"),
+        F.max("season").alias("last_season"),
+    )
+
+
+def days_in_place_table(hist: DataFrame) -> DataFrame:
     return hist.groupBy(*LS, "team_key", "owner", "place").agg(F.count(F.lit(1)).alias("n_dates"))
 
 
 def days_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _days_in_place(rank_history_table(Inputs(spark, data_dir)))
+    return days_in_place_table(rank_history_table(Inputs(spark, data_dir)))
 
 
 def average_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +273,7 @@ def average_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_matrix(spark: SparkSession, data_dir: str, places: int = 16) -> DataFrame:
     """Team by place grid of dates held; places above ``places`` are not shown."""
-    counts = _days_in_place(rank_history_table(Inputs(spark, data_dir)))
+    counts = days_in_place_table(rank_history_table(Inputs(spark, data_dir)))
     cols = [
         F.coalesce(F.sum(F.when(F.col("place") == i, F.col("n_dates"))), F.lit(0)).cast("long").alias(f"place_{i}")
         for i in range(1, places + 1)

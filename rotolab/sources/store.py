@@ -13,6 +13,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotolab.sources.tables import FEED_SCHEMA
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
@@ -62,20 +64,25 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None, null_token: str = "NA") -> DataFrame:
-    """Read a CSV export with a header; ``schema`` avoids an inference pass."""
-    reader = spark.read.option("header", True).option("nullValue", null_token)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+# Quotes are doubled, and line breaks and outer spaces inside quotes are kept, so texts come back to the character.
+_CSV = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def scan_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a feed export in CSV; the value column stays text."""
-    from rotolab.sources.tables import FEED_SCHEMA
+def scan_csv(spark: SparkSession, path: str, schema, missing: str = "NA") -> DataFrame:
+    """Read CSV files with a header; ``missing`` and empty texts are null.
+
+    Texts may hold line breaks, so each file is read by one task: keep files to a few hundred megabytes.
+    """
+    return spark.read.options(**_CSV, nullValue=missing, emptyValue=missing).schema(schema).csv(path)
 
-    return spark.read.option("header", True).schema(FEED_SCHEMA).csv(path)
+
+def scan_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the provider's feed files in CSV, which write '-' for missing values."""
+    return scan_csv(spark, path, FEED_SCHEMA, "-")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+def write_csv(df: DataFrame, path: str, missing: str = "NA") -> None:
+    """Write CSV files with a header and quoted values; replaces what is there."""
+    options = {k: v for k, v in _CSV.items() if k != "multiLine"}
+    stamp = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    df.write.mode("overwrite").options(**options, quoteAll=True, nullValue=missing, timestampFormat=stamp).csv(path)

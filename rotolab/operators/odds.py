@@ -115,15 +115,20 @@ def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT
     return score(with_block(sims), categories, SIM_KEYS, carry=("n",))
 
 
-def win_odds(scored: DataFrame) -> DataFrame:
+def finishing_odds(scored: DataFrame) -> DataFrame:
+    """Wins (first place alone), their share in percent and the mean place of each team, in one pass over the draws."""
+    wins = F.count_if(F.col("place_avg") == 1.0)
     return scored.groupBy("league_id", "team_key").agg(
-        F.count(F.when(F.col("place_avg") == 1.0, F.lit(1))).alias("wins"),
-        (F.count(F.when(F.col("place_avg") == 1.0, F.lit(1))) * 100.0 / F.max("n")).alias("pct_win"),
+        wins.alias("wins"), (wins * 100.0 / F.max("n")).alias("pct_win"), F.avg("place_avg").alias("avg_place")
     )
 
 
+def win_odds(scored: DataFrame) -> DataFrame:
+    return finishing_odds(scored).drop("avg_place")
+
+
 def expected_finish(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("league_id", "team_key").agg(F.avg("place_avg").alias("avg_place"))
+    return finishing_odds(scored).select("league_id", "team_key", "avg_place")
 
 
 def points_distribution(scored: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:

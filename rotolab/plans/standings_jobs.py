@@ -263,7 +263,10 @@ def days_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    hist = rank_history_table(Inputs(spark, data_dir))
+    return average_place_table(rank_history_table(Inputs(spark, data_dir)))
+
+
+def average_place_table(hist: DataFrame) -> DataFrame:
     return (
         hist.groupBy(*LS, "team_key", "owner")
         .agg(F.bround(F.avg("place"), 1).alias("avg_place"))

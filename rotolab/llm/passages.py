@@ -15,11 +15,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolab.llm.common import saved, task_count
+from rotolab.llm.common import task_count
 
 PIECE = 1 << 20  # bits of the filter that one row carries
 
@@ -64,6 +65,19 @@ def survivors(words: np.ndarray, short: int, long: int, bits: np.ndarray | None)
     return np.ones(len(marks), bool) if bits is None else _present(bits, marks)
 
 
+def _seen_before(marks: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each mark, whether the same mark also stands at a smaller ``order``."""
+    if not len(marks):
+        return np.zeros(0, bool)
+    by_mark = np.lexsort((order, marks))
+    ranked = marks[by_mark]
+    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+    least = np.repeat(order[by_mark[starts]], np.diff(np.r_[starts, len(marks)]))
+    later = np.empty(len(marks), bool)
+    later[by_mark] = order[by_mark] > least
+    return later
+
+
 def levels(length: int, shortest: int) -> list[int]:
     """Window lengths from the first level to ``length``; each is at most twice the one before."""
     found = [length]
@@ -135,12 +149,16 @@ def repeated_windows(texts: DataFrame, length: int, shortest: int, filter_bits:
                 marks = np.unique(window_hashes(words, length)[survivors(words, before, length, shipped and shipped.value)])
                 found.append(marks)
                 rows.append(np.full(len(marks), row))
-            ids = batch.column(0).take(pa.array(np.concatenate(rows)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found).view(np.int64))], ["id", "mark"])
-
-    met = saved(texts.select("id", "text").mapInArrow(candidates, f"id {texts.schema['id'].dataType.simpleString()}, mark long"), "windows")
-    first = met.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("mark", "first")
-    return met.join(first, "mark").where("id > first").groupBy("id").agg(F.collect_list("mark").alias("hashes"))
+            rows, marks = np.concatenate(rows), np.concatenate(found)
+            later = _seen_before(marks, pc.rank(batch.column(0), tiebreaker="dense").to_numpy()[rows])
+            columns = [batch.column(0).take(pa.array(rows)), pa.array(marks.view(np.int64)), pa.array(later)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "later"])
+
+    met = texts.select("id", "text").mapInArrow(candidates, f"id {texts.schema['id'].dataType.simpleString()}, mark long, later boolean")
+    # Rows that are settled within their batch go anywhere, so a window that very many documents share brings one row a batch.
+    met = met.withColumn("at", F.when(F.col("later"), F.xxhash64("id", "mark")).otherwise(F.col("mark")))
+    first = F.min("id").over(Window.partitionBy("at", "later"))
+    return met.withColumn("first", first).where("later or id > first").groupBy("id").agg(F.collect_list("mark").alias("hashes"))
 
 
 def cut_windows(text: bytes, known: dict, gone: np.ndarray, length: int) -> tuple[bytes, int]:

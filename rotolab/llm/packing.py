@@ -9,11 +9,15 @@ so nothing is shuffled and only a task's last sequence can stay short.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import namedtuple
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +25,87 @@ from pyspark.sql import functions as F
 Piece = namedtuple("Piece", "key start ids loss_from total")  # ids: little-endian unsigned 32-bit
 
 
-class WordTokens:
-    """Token ids of texts, remembered word by word.
+class Memory:
+    """Values by key, computed for many new keys at once; keys not asked for lately are forgotten."""
+
+    def __init__(self, compute, limit: int):
+        self.compute, self.limit, self.recent, self.older = compute, limit, {}, {}
+
+    def __call__(self, keys: set) -> dict:
+        if len(self.recent) > self.limit:
+            self.recent, self.older = {}, self.recent
+        missing = keys.difference(self.recent)
+        again = missing.intersection(self.older)
+        self.recent.update((k, self.older[k]) for k in again)
+        new = list(missing - again)
+        self.recent.update(zip(new, self.compute(new)))
+        return self.recent
+
+
+def part_tokenizer(definition: str) -> tuple[regex.Pattern, str] | None:
+    """How a tokenizer cuts lower-case words into parts, and the definition that encodes such a part.
+
+    A part gets the same ids whatever stands around it.  None if the tokenizer does not
+    lower its texts, changes them in another way, or cuts them by a pattern with lookaround.
+    """
+    about = json.loads(definition)
+    change, cutter = about.get("normalizer") or {}, about.get("pre_tokenizer") or {}
+    changes, steps = change.get("normalizers", [change]), cutter.get("pretokenizers", [cutter])
+    kinds = {c.get("type") if c.get("type") != "Replace" else c["pattern"].get("Regex") for c in changes}
+    cuts = steps[0].get("pattern", {}).get("Regex")
+    if "Lowercase" not in kinds or kinds - {"Lowercase", "NFC", r"\s+"} or not cuts or "(?" in cuts or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
+        return None
+    rest = {"type": "Sequence", "pretokenizers": steps[1:]}
+    return regex.compile(cuts), json.dumps(about | {"normalizer": None, "pre_tokenizer": rest})
+
+
+def _encode(tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for i in range(0, len(texts), 10_000):
+        for found in tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+
+class TextTokens:
+    """Token ids of texts, remembered by word and by part of a word.
 
     Right for tokenizers that split at white space and drop it, so that a text's ids
     are those of its words in a row.
     """
 
+    plain = regex.compile(r"[!-~\u00C0-\u00FF]+")  # characters that NFC leaves as they are
+
     def __init__(self, definition: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.limit, self.known = Tokenizer.from_str(definition), limit, {}
+        self.tokenizer, found = Tokenizer.from_str(definition), part_tokenizer(definition)
+        self.added = [t["content"].lower() for t in json.loads(definition).get("added_tokens", [])]
+        self.words, self.cuts = Memory(self._word_ids, limit), found and found[0]
+        self.parts = Memory(partial(_encode, Tokenizer.from_str(found[1])), limit) if found else None
+
+    def _cut(self, word: str) -> list[str] | None:
+        """The parts of a word; None for a word that only the whole tokenizer gets right."""
+        if self.cuts and self.plain.fullmatch(word) and not any(t in word.lower() for t in self.added):
+            return self.cuts.findall(word.lower())
+        return None
+
+    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        cut = [self._cut(t) for t in texts]
+        whole = _encode(self.tokenizer, [t for t, parts in zip(texts, cut) if parts is None])
+        known = self.parts(set().union(*filter(None, cut))) if self.parts else {}
+        return (next(whole) if parts is None else b"".join(map(known.__getitem__, parts)) for parts in cut)
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         words = [t.split() if t else [] for t in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        known = self.words(set().union(*words))
+        return [b"".join(map(known.__getitem__, w)) for w in words]
+
+
+@lru_cache(maxsize=1)
+def text_tokens(definition: str) -> TextTokens:
+    """The tokens a Python worker remembers from one task to the next."""
+    return TextTokens(definition)
 
 
 def _loss(start, end, loss_from):
@@ -126,7 +188,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (F.col(prompt_col) if prompt_col else F.lit("")).alias("prompt"))
 
     def pack(batches):
-        encode, number, waiting, kind = WordTokens(definition.value), TaskContext.get().partitionId() << 32, [], None
+        encode, number, waiting, kind = text_tokens(definition.value), TaskContext.get().partitionId() << 32, [], None
         columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
         def batch_of(sequences):

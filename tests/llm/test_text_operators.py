@@ -253,3 +253,23 @@ def test_packed_ids_are_the_tokenizers(docs, nothing, tmp_path):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
         assert zlib.crc32(got[i]) == zlib.crc32(ids)
     assert packing.pack_texts(nothing, str(tmp_path / "letters.json")).count() == 0
+
+
+def test_remembered_parts_keep_the_ids(tmp_path):
+    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+    alphabet = {c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    tokenizer = Tokenizer(models.BPE(vocab=alphabet | {"th": 300, "'s": 301}, merges=[("t", "h"), ("'", "s")]))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()])
+    words = pre_tokenizers.Split(Regex(r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"), "removed", invert=True)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([words, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    tokenizer.add_special_tokens(["<|end|>"])
+    assert packing.part_tokenizer(tokenizer.to_str())
+    # Made-up texts: odd letters, white space and control strings in any order.
+    bits = ["'s", "'S", "th", "T", "H", " ", "\n", "\x1c", "\x85", "\u2028", "e\u0301", "é", "É", "İ", "ß", "7", "²", "<|end|>", "<|END|>", "!", "'", "中"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(3000)]
+    encode = packing.TextTokens(tokenizer.to_str(), limit=50)  # small, so that it forgets
+    for at in range(0, len(texts), 100):
+        for text, ids in zip(texts[at : at + 100], encode([t.encode() for t in texts[at : at + 100]])):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -29,10 +29,10 @@ from rotolab.functions.rules import DEFAULT_CATEGORIES, GROUPS, Category, stat_k
 LEAGUE_SEASON = ("league_id", "season")
 
 
-def team_stat_sums(facts: DataFrame, stats: Sequence[str], keys: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
+def team_stat_sums(facts: DataFrame, stats: Sequence[str], keys: Sequence[str] = LEAGUE_SEASON, every_team: bool = False) -> DataFrame:
     """One row per team (and ``keys``) with ``sum_<stat>`` and ``n_<stat>`` for each stat.
 
-    Sums are exact fixed-point sums, so innings add as written (6.1 + 1.2 =
+    Teams without any of ``stats`` are left out unless ``every_team`` is set.  Sums are exact fixed-point sums, so innings add as written (6.1 + 1.2 =
     7.3) and equal totals stay equal whatever the partitioning.
     """
     stat = F.col("stat_name")
@@ -41,7 +41,8 @@ def team_stat_sums(facts: DataFrame, stats: Sequence[str], keys: Sequence[str] =
         k = stat_key(s)
         aggs.append(exact_sum(F.when(stat == s, F.col("value"))).alias(f"sum_{k}"))
         aggs.append(F.count(F.when(stat == s, F.lit(1))).alias(f"n_{k}"))
-    return facts.filter(stat.isin(*stats)).groupBy(*keys, "team_key").agg(*aggs)
+    rows = facts if every_team else facts.filter(stat.isin(*stats))
+    return rows.groupBy(*keys, "team_key").agg(*aggs)
 
 
 def category_values(sums: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
@@ -139,9 +140,7 @@ def standings(
 def hitting_rates(facts: DataFrame) -> DataFrame:
     """Season-to-date hitting values per team; OBP from summed OB and PA."""
     stats = ("R", "RBI", "SB", "TB", "OB", "PA")
-    sums = team_stat_sums(facts.filter(F.col("hit_pitch") == "hit"), stats)
-    any_hit = facts.filter(F.col("hit_pitch") == "hit").select(*LEAGUE_SEASON, "team_key").distinct()
-    out = any_hit.join(sums, [*LEAGUE_SEASON, "team_key"], "left")
+    out = team_stat_sums(facts.filter(F.col("hit_pitch") == "hit"), stats, every_team=True)
 
     def count_col(s: str) -> Column:
         return F.when(F.col(f"n_{stat_key(s)}") > 0, F.col(f"sum_{stat_key(s)}"))
@@ -160,10 +159,7 @@ def hitting_rates(facts: DataFrame) -> DataFrame:
 def pitching_rates(facts: DataFrame) -> DataFrame:
     """Season-to-date pitching values per team; ERA and WHIP from summed parts."""
     stats = ("W", "SV", "K", "IP", "Runs Allowed", "WH Allowed")
-    pitch = facts.filter(F.col("hit_pitch") == "pitch")
-    sums = team_stat_sums(pitch, stats)
-    any_pitch = pitch.select(*LEAGUE_SEASON, "team_key").distinct()
-    out = any_pitch.join(sums, [*LEAGUE_SEASON, "team_key"], "left")
+    out = team_stat_sums(facts.filter(F.col("hit_pitch") == "pitch"), stats, every_team=True)
 
     def count_col(s: str) -> Column:
         return F.when(F.col(f"n_{stat_key(s)}") > 0, F.col(f"sum_{stat_key(s)}"))

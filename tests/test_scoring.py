@@ -73,3 +73,11 @@ def test_average_place_shares_ties(spark):
     scored = scoring.standings(facts_of(spark, teams), only_r)
     got = {r["team_key"]: (r["points"], r["place"], r["place_avg"]) for r in scored.collect()}
     assert got == {"A": (2.5, 1, 1.5), "B": (2.5, 1, 1.5), "C": (1.0, 3, 3.0)}
+
+
+def test_rates_keep_teams_without_scored_stats(spark):
+    rows = [("a", "hit", "R", 3.0), ("a", "hit", "OB", 4.0), ("a", "hit", "PA", 10.0), ("b", "hit", "H", 2.0), ("b", "pitch", "HLD", 1.0)]
+    facts = spark.createDataFrame([(1, 2026, *r) for r in rows], "league_id long, season int, team_key string, hit_pitch string, stat_name string, value double")
+    hitting = {r["team_key"]: (r["r"], r["sb"], r["obp"]) for r in scoring.hitting_rates(facts).collect()}
+    assert hitting == {"a": (3.0, None, 0.4), "b": (None, None, None)}
+    assert [(r["team_key"], r["w"], r["ip"], r["era"]) for r in scoring.pitching_rates(facts).collect()] == [("b", None, None, None)]

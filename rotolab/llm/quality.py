@@ -3,12 +3,12 @@
 A document marked good is preferred to one marked bad.  A Bradley-Terry model learns
 one score per document, linear in what its text looks like: how kinds of characters
 follow each other and how often words and lines repeat.  The cut between good and bad
-is the quantile of the scores that matches the share of bad labels.
+is the quantile of the scores of all labelled documents that matches the share of bad labels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -48,12 +48,16 @@ class Ranker:
     border: float | None
     cut: float
 
-    def __call__(self, features: list[bytes]) -> np.ndarray:
+    def worth(self, features: list[bytes]) -> np.ndarray:
         x = np.frombuffer(b"".join(features), np.float32).reshape(-1, SIZE)
+        return (((x - self.middle) / self.spread) @ self.weights).round(9)  # the same in every batch
+
+    def __call__(self, features: list[bytes]) -> np.ndarray:
         if self.border is None:
-            return np.full(len(x), 0.5)
-        worth = (((x - self.middle) / self.spread) @ self.weights).round(9)  # the same in every batch
-        return 1 / (1 + (1 - self.cut) / self.cut * np.exp(np.clip(self.border - worth, -500, 500)))
+            return np.full(len(features), 0.5)
+        worth = self.worth(features)
+        score = 1 / (1 + (1 - self.cut) / self.cut * np.exp(np.clip(self.border - worth, -500, 500)))
+        return np.where(worth < self.border, score, np.maximum(score, self.cut))  # the border itself is good
 
 
 def measure_texts(docs: DataFrame, learn, id_col: str, text_col: str) -> DataFrame:
@@ -68,6 +72,20 @@ def measure_texts(docs: DataFrame, learn, id_col: str, text_col: str) -> DataFra
     return saved(rows.mapInArrow(measure, f"id {rows.schema['id'].dataType.simpleString()}, learned boolean, features binary"), "shapes")
 
 
+def value_at(values: DataFrame, rank: int) -> float:
+    """The exact value at ``rank`` (from 0) of ``values(value)`` in ascending order, by counts in ever smaller ranges."""
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        part = F.width_bucket("value", F.lit(low), F.lit(high), F.lit(1000)).alias("part")
+        counts = values.where(F.col("value").between(low, high)).groupBy(part).agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        for r in sorted(counts.collect(), key=lambda r: r["part"]):
+            if rank < r["n"]:
+                low, high = r["low"], r["high"]
+                break
+            rank -= r["n"]
+    return low
+
+
 def fit_ranker(seen: DataFrame, labels: DataFrame, id_col: str, label_col: str, sample: int, rivals: int, cut: float) -> Ranker:
     marks = labels.select(F.col(id_col).alias("label id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     known = seen.where("learned").join(marks, F.col("id") == F.col("label id")).select("id", "label", "features")
@@ -84,12 +102,15 @@ def fit_ranker(seen: DataFrame, labels: DataFrame, id_col: str, label_col: str,
     good, bad = x[y == 1], x[y == 0]
     pick = np.random.default_rng(11).integers(0, len(good), (len(bad), rivals))
     weights = fit_preferences(good[pick].reshape(-1, SIZE), np.repeat(bad, rivals, axis=0))
-    # As large a share of the labelled rows lies below the border as is marked bad.
-    stands_for = np.r_[np.full(len(good), share[1] / len(good)), np.full(len(bad), share[0] / len(bad))]
-    scores = np.r_[good @ weights, bad @ weights]
-    order = np.argsort(scores)
-    at = np.searchsorted(np.cumsum(stands_for[order]), share[0] * (1 + 1e-9), side="right")
-    return Ranker(weights, middle, spread, float(scores[order[min(at, len(order) - 1)]]), cut)
+    ranker = Ranker(weights, middle, spread, None, cut)
+
+    def judge(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ranker.worth(batch.column(0).to_pylist()))], ["value"])
+
+    # As many of all labelled rows lie below the border as are marked bad.
+    worths = saved(known.select("features").mapInArrow(judge, "value double"), "worths")
+    return replace(ranker, border=value_at(worths, share[0]))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, learn, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *, sample: int = 4000, rivals: int = 8, cut: float = 0.3) -> DataFrame:
@@ -97,7 +118,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn, id_col: str = "doc
 
     ``labels`` holds 1 for good and 0 for bad by id; only rows where ``learn`` holds teach.
     ``sample`` bounds the labelled rows of each kind that are compared, each bad one with
-    ``rivals`` good ones.  Returns the id, ``learned``, ``score`` and ``predicted`` (1 if the
+    ``rivals`` good ones; the border between good and bad comes from all of them.  Returns the id, ``learned``, ``score`` and ``predicted`` (1 if the
     score is at least ``cut``).  Null texts are scored as empty; without labels of both
     kinds every score is 0.5.
     """

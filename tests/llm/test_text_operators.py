@@ -215,6 +215,23 @@ def test_quality_follows_preferences(spark, nothing):
     assert quality.quality_scores(table, labels.limit(0), F.lit(True)).where("score = 0.5").count() == 202
 
 
+def test_quality_border_counts_all_labels(spark):
+    # Made-up texts: the good ones hold ever more capitals, so the worst of them are rare.
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
+    texts = [(i, " ".join(word().upper() if rng.random() < i / 1500 else word() for _ in range(60)) if i % 4 else "!! " * 40 + word()) for i in range(600)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(600)], "doc_id long, quality int")
+    kept = quality.keep_good(table, labels, sample=30)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(600) if i % 4]
+
+
+def test_value_at_every_rank(spark):
+    values = [0.5, -3.0, 0.5, 1e-9, 0.0, 7.25, 7.25, 1e6]
+    table = spark.createDataFrame([(v,) for v in values], "value double")
+    assert [quality.value_at(table, i) for i in range(len(values))] == sorted(values)
+
+
 def test_preferences_recover_an_order():
     x = np.random.default_rng(1).normal(size=(400, 3))
     worth = x @ np.array([2.0, -1.0, 0.0])

@@ -255,6 +255,16 @@ def test_fingerprints_count_differences(spark):
         assert got[i] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_peeling_recovers_every_digest(spark):
+    # Made-up lines; so many pairs of unrelated texts that some tables get stuck.
+    rows = [(i, "\n".join(f"a{i} {k}" for k in range(90)), "\n".join(f"{'a' if k < 9 else 'b'}{i} {k}" for k in range(60))) for i in range(60)]
+    table = spark.createDataFrame(rows, "id int, a string, b string").repartition(8)
+    found = table.select("id", *(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab")).cache()
+    tables = (fingerprints.lookup_table(F.col(c)) for c in "ab")
+    for r in found.select("a", "b", fingerprints.differences(F.col("a"), F.col("b"), *tables).alias("apart")).collect():
+        assert sorted(r["apart"]) == sorted(set(r["a"]) ^ set(r["b"])) and len(r["apart"]) == 81 + 51
+
+
 def test_packed_ids_are_the_tokenizers(docs, nothing, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

@@ -1,4 +1,4 @@
-"""Document fingerprints as invertible Bloom lookup tables over paragraph digests.
+"""Document fingerprints as invertible Bloom lookup tables over digests of clauses and short lines.
 
 All of this is column expressions, so it runs inside Spark without Python.  A digest goes
 into three cells of a table; a cell keeps how many digests it holds and their exclusive
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A paragraph is a line, cut after the first punctuation mark beyond 100 characters or at 400.
-PARAGRAPH = r"[^\n]{100,400}?[.,;:!?|] |[^\n]{1,400}"
+#: A piece of a line ends with a clause of 24 to 60 characters, else with the word that passes 60 (or 20 characters into it).
+PIECE = r"[^\n]{24,60}?[.,;:!?|] |[^\n]{60}[^\n ]{0,20} ?|[^\n]+"
 CHECK = (1 << 24) - 1  # low bits of a digest that confirm the others
 CELLS = 8  # per table and hash function
 DEALT = 10  # digests of two texts that meet in a table, at most on average, when one table was too small
@@ -33,9 +33,9 @@ def _checked(bits: Column) -> Column:
     return high.bitwiseOR(F.xxhash64(high).bitwiseAND(CHECK))
 
 
-def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs; null counts as empty."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+def piece_digests(text: Column) -> Column:
+    """The distinct 64-bit digests of a text's pieces; null counts as empty."""
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: _checked(F.xxhash64(p))))
 
 
@@ -123,6 +123,6 @@ def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Colum
 
 
 def likeness(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
-    """Shared share of all paragraphs of two texts, from 0 to 1; two texts without any are alike."""
+    """Shared share of all pieces of two texts, from 0 to 1; two texts without any are alike."""
     both = F.size(a) + F.size(b)
     return _bind(F.size(differences(a, b, table_a, table_b)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))

@@ -247,7 +247,7 @@ def test_fingerprints_count_differences(spark):
     pairs = [("\n".join(a), "\n".join(b)) for a, b in ((lines, lines), (lines, lines[3:]), (lines[:50], lines[40:]), (lines[:2], lines[60:]), (["x"], ["x", "x"]))]
     pairs += [(None, ""), (None, "x")]
     table = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "id int, a string, b string")
-    found = table.select("id", *(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
+    found = table.select("id", *(fingerprints.piece_digests(F.col(c)).alias(c) for c in "ab"))
     found = found.withColumns({f"t{c}": fingerprints.lookup_table(F.col(c)) for c in "ab"})
     got = {r["id"]: r["near"] for r in found.select("id", fingerprints.likeness(*map(F.col, ("a", "b", "ta", "tb"))).alias("near")).collect()}
     for i, (a, b) in enumerate(pairs):
@@ -255,11 +255,20 @@ def test_fingerprints_count_differences(spark):
         assert got[i] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_short_texts_share_their_unchanged_half(spark):
+    # Made-up texts without line breaks, with and without punctuation, whose second half is replaced.
+    rows = [("The first clause stays as it was, and so it is kept. ", "Then comes the old ending of it."), ("word " * 15, "and more words " * 5)]
+    table = spark.createDataFrame([(a + b, a + b.upper()) for a, b in rows], "a string, b string")
+    found = table.select(*(fingerprints.piece_digests(F.col(c)).alias(c) for c in "ab"))
+    tables = (fingerprints.lookup_table(F.col(c)) for c in "ab")
+    assert all(0 < r["near"] < 1 for r in found.select(fingerprints.likeness(F.col("a"), F.col("b"), *tables).alias("near")).collect())
+
+
 def test_peeling_recovers_every_digest(spark):
     # Made-up lines; so many pairs of unrelated texts that some tables get stuck.
     rows = [(i, "\n".join(f"a{i} {k}" for k in range(90)), "\n".join(f"{'a' if k < 9 else 'b'}{i} {k}" for k in range(60))) for i in range(60)]
     table = spark.createDataFrame(rows, "id int, a string, b string").repartition(8)
-    found = table.select("id", *(fingerprints.paragraph_digests(F.col(c)).alias(c) for c in "ab")).cache()
+    found = table.select("id", *(fingerprints.piece_digests(F.col(c)).alias(c) for c in "ab")).cache()
     tables = (fingerprints.lookup_table(F.col(c)) for c in "ab")
     for r in found.select("a", "b", fingerprints.differences(F.col("a"), F.col("b"), *tables).alias("apart")).collect():
         assert sorted(r["apart"]) == sorted(set(r["a"]) ^ set(r["b"])) and len(r["apart"]) == 81 + 51

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.llm import hidden_markov, language, mixing, nearest, packing, passages, quality, simhash
+from rotolab.llm import hidden_markov, language, mixing, nearest, packing, passages, quality, simhash, toxicity
 from rotolab.llm.common import fold
 
 
@@ -72,3 +72,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     scored = quality.quality_scores(docs, labels, fold(F.col("doc_id"), 5) != 0)
     return scored.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of them."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = toxicity.toxicity_scores(docs, labels, fold(F.col("doc_id"), 3) != 1)
+    return scored.withColumn("held_out", ~F.col("learned")).drop("learned")

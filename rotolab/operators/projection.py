@@ -91,8 +91,9 @@ def projected_capped_totals(fits: DataFrame, end_days: DataFrame) -> DataFrame:
     )
 
 
-def team_max_day(points: DataFrame) -> DataFrame:
-    return points.groupBy("team_key").agg(F.max("active_day").alias("max_day"))
+def league_max_day(points: DataFrame) -> DataFrame:
+    """The last active day of each league-season, also for teams whose own facts end earlier."""
+    return points.groupBy("league_id", "season").agg(F.max("active_day").alias("max_day"))
 
 
 def projected_obp(
@@ -105,15 +106,15 @@ def projected_obp(
 ) -> DataFrame:
     """OBP = projected OB / (at-bats so far / p), p = max_day / (max_day + n_left).
 
-    ``corrected`` divides by plate appearances, as the standings do.
+    ``corrected`` divides by plate appearances, as the standings do; ``divisor`` holds what was used.
     """
-    den_stat = "PA" if corrected else "AB"
-    den = facts.filter(F.col("stat_name") == den_stat).groupBy("team_key").agg(exact_sum("value").alias("ab_total"))
+    total = lambda stat: exact_sum(F.when(F.col("stat_name") == stat, F.col("value")))
+    den = facts.filter(F.col("stat_name").isin("AB", "PA")).groupBy("team_key").agg(total("AB").alias("ab_total"), total("PA" if corrected else "AB").alias("divisor"))
     ob = projected.filter(F.col("stat_name") == "OB").select("team_key", F.col("projected").alias("projected_ob"))
     out = (
         teams.join(ob, "team_key", "left")
         .join(den, "team_key", "left")
-        .join(max_days, "team_key", "left")
+        .join(max_days, ["league_id", "season"], "left")
         .join(clock.select("league_id", "season", "n_left"), ["league_id", "season"], "left")
     )
     p = safe_div(F.col("max_day").cast("double"), (F.col("max_day") + F.col("n_left")).cast("double"))
@@ -123,7 +124,8 @@ def projected_obp(
         "projected_ob",
         "ab_total",
         p.alias("p"),
-        safe_div(F.col("projected_ob"), safe_div(F.col("ab_total"), p)).alias("obp"),
+        safe_div(F.col("projected_ob"), safe_div(F.col("divisor"), p)).alias("obp"),
+        "divisor",
     )
 
 
@@ -180,7 +182,7 @@ def projection_table(
             F.col("projected_ob").alias("center"),
             "err_mean",
             "err_sd",
-            safe_div(F.col("p"), F.col("ab_total")).alias("factor"),
+            safe_div(F.col("p"), F.col("divisor")).alias("factor"),
         )
     )
     pitch_counts = (

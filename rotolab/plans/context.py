@@ -75,8 +75,9 @@ class Inputs:
         if not self.materialize:
             return cleaning.clean_facts_base(self.feed, self.catalog)
         path = self.out(f"work/clean_base-{uuid.uuid4().hex}")
-        store.write_table(cleaning.clean_facts_base(self.feed, self.catalog), path, partition_by=["season"])
-        return store.read_back(self.spark, path).select(*cleaning.BASE_COLUMNS)
+        base = cleaning.clean_facts_base(self.feed, self.catalog)
+        store.write_table(base, path, partition_by=["season"])
+        return store.read_back(self.spark, path, base.schema).select(*cleaning.BASE_COLUMNS)
 
     @cached_property
     def facts(self) -> DataFrame:

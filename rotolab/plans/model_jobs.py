@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotolab.operators import distributions, forecast, periods, resampling
-from rotolab.operators.series import rolling_stats
+from rotolab.operators.series import rolling_stats, running_totals
 from rotolab.plans.context import CURRENT_SEASON, Inputs
 from rotolab.plans.series_jobs import history_table
 
@@ -54,6 +54,11 @@ def smoothing_forecast(spark: SparkSession, data_dir: str, season: int = CURRENT
     return _forecast(Inputs(spark, data_dir), season)
 
 
+def smoothing_models(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """The best smoothing model of every current hitting total."""
+    return forecast.smoothing_models(running_totals(Inputs(spark, data_dir, materialize=False).current_facts(season)))
+
+
 def forecast_path(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     inp = Inputs(spark, data_dir)
     pts = inp.season_points(season)

@@ -59,7 +59,7 @@ class Projections:
     def obp(self) -> DataFrame:
         clock = periods.season_clock(self.facts, self.inp.league_seasons, self.today)
         return projection.projected_obp(
-            self.teams, self.totals(), self.facts, projection.team_max_day(self.points), clock, self.corrected
+            self.teams, self.totals(), self.facts, projection.league_max_day(self.points), clock, self.corrected
         )
 
     def rates(self) -> DataFrame:
@@ -126,7 +126,7 @@ def projected_capped_totals(spark: SparkSession, data_dir: str, season: int = CU
 
 
 def projected_obp(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, today: dt.date | str | None = None, corrected: bool = False) -> DataFrame:
-    return Projections(Inputs(spark, data_dir), season, today, corrected).obp().drop("league_id")
+    return Projections(Inputs(spark, data_dir), season, today, corrected).obp().drop("league_id", "divisor")
 
 
 def projected_pitching_rates(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, corrected: bool = False) -> DataFrame:
@@ -167,9 +167,10 @@ def win_odds(
         last = p.facts.agg(F.max("date")).first()[0]
         run_date = (last + dt.timedelta(days=1)) if last is not None else dt.date(season, 12, 31)
     path = inp.out("win_odds")
-    store.write_table(table.withColumn("run_date", F.lit(run_date).cast("date")), path, partition_by=["run_date"], dynamic=True)
+    dated = table.withColumn("run_date", F.lit(run_date).cast("date"))
+    store.write_table(dated, path, partition_by=["run_date"], dynamic=True)
     return (
-        store.read_back(spark, path)
+        store.read_back(spark, path, dated.schema)
         .filter(F.col("run_date") == F.lit(run_date).cast("date"))
         .select("league_id", "team_key", "owner", "wins", "pct_win")
     )

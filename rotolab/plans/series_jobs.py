@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.operators import fits, series
+from rotolab.operators import accuracy, fits, series
 from rotolab.operators.projection import innings_usage as usage_table
 from rotolab.plans.context import CURRENT_SEASON, Inputs
 from rotolab.sources import store
@@ -88,6 +88,11 @@ def blend_sweep(spark: SparkSession, data_dir: str, day: int = 32) -> DataFrame:
     return fits.blend_sweep(residuals(Inputs(spark, data_dir)), day)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """How far the smoothing forecast and both straight lines missed past final totals, by stat and days left."""
+    return accuracy.forecast_accuracy(accuracy.replayed_forecasts(backtested(Inputs(spark, data_dir), current_season)))
+
+
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.residual_profile(residuals(Inputs(spark, data_dir)))
 

@@ -300,7 +300,7 @@ def snapshot_publish(spark: SparkSession, data_dir: str, run_date: dt.date | str
     path = inp.out("standings_snapshots")
     store.write_table(table, path, partition_by=["run_date"], dynamic=True)
     return (
-        store.read_back(spark, path)
+        store.read_back(spark, path, table.schema)
         .filter(F.col("run_date") == F.lit(run_date).cast("date"))
         .select("run_date", *LS, "team_key", "owner", "points", "place")
     )

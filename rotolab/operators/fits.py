@@ -211,18 +211,31 @@ def residual_band(resid: DataFrame, current_day: DataFrame, current_stats: DataF
     )
 
 
-def daily_moments(resid: DataFrame, current_season: int) -> DataFrame:
-    """Count, mean and second central moment of past 'all' residuals per league, stat and day."""
+def daily_moments(resid: DataFrame, current_season: int, *by: str) -> DataFrame:
+    """Count, mean and second central moment of past 'all' residuals per league, stat and day (and ``by``)."""
     past = resid.filter(
         (F.col("resid_type") == "all") & (F.col("season") < current_season) & F.col("residual").isNotNull()
     )
-    return past.groupBy("league_id", "stat_name", "active_day").agg(
+    return past.groupBy("league_id", "stat_name", "active_day", *by).agg(
         F.count("residual").alias("d_n"),
         F.avg("residual").alias("d_mean"),
         (F.var_pop("residual") * F.count("residual")).alias("d_m2"),
     )
 
 
+def earlier_moments(moments: DataFrame, seasons: DataFrame) -> DataFrame:
+    """For each league-season, the daily moments of all earlier seasons of the league, merged.
+
+    ``moments`` hold one row per league, season, stat and day, however many teams a league
+    has, so pairing every season with the earlier ones stays small.
+    """
+    earlier = moments.withColumnRenamed("season", "_from").join(seasons.select("league_id", "season"), "league_id").filter(F.col("_from") < F.col("season"))
+    n = F.sum("d_n")
+    mean = F.sum(F.col("d_n") * F.col("d_mean")) / n
+    spread = F.sum(F.col("d_m2") + F.col("d_n") * F.col("d_mean") * F.col("d_mean")) - n * mean * mean
+    return earlier.groupBy("league_id", "season", "stat_name", "active_day").agg(n.alias("d_n"), mean.alias("d_mean"), F.greatest(spread, F.lit(0.0)).alias("d_m2"))
+
+
 def pooled_band(targets: DataFrame, moments: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Pool daily moments over the whole days in [e - band, e] of each target row.
 
@@ -231,8 +244,9 @@ def pooled_band(targets: DataFrame, moments: DataFrame, keys: tuple[str, ...]) -
     work does not depend on how many teams a league has.
     """
     days = F.explode(F.sequence(F.ceil(F.col("e") - BAND_DAYS).cast("int"), F.floor("e").cast("int")))
-    exploded = targets.filter(F.floor("e") >= F.ceil(F.col("e") - BAND_DAYS)).select(*keys, "league_id", "stat_name", "e", days.alias("active_day"))
-    joined = exploded.join(moments, ["league_id", "stat_name", "active_day"])
+    by = [c for c in ("league_id", "season", "stat_name") if c in targets.columns and c in moments.columns]
+    exploded = targets.filter(F.floor("e") >= F.ceil(F.col("e") - BAND_DAYS)).select(*{c: None for c in (*keys, *by, "e")}, days.alias("active_day"))
+    joined = exploded.join(moments, [*by, "active_day"])
     n = F.sum("d_n")
     mean = F.sum(F.col("d_n") * F.col("d_mean")) / n
     agg = joined.groupBy(*keys).agg(

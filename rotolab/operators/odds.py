@@ -23,7 +23,7 @@ from rotolab.operators.scoring import score
 DEFAULT_DRAWS = 10000
 DEFAULT_SEED = 42
 SIM_BLOCK = 100
-SIM_KEYS = ("league_id", "block", "sim")
+LEAGUE = ("league_id",)
 
 
 def spread_draws(df: DataFrame, n: Column, group: Sequence[str], block: int = SIM_BLOCK) -> DataFrame:
@@ -53,7 +53,7 @@ def with_block(sims: DataFrame, block: int = SIM_BLOCK) -> DataFrame:
     return sims.withColumn("block", F.floor((F.col("sim") - 1) / block).cast("int"))
 
 
-def team_projections(proj: DataFrame, draws: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
+def team_projections(proj: DataFrame, draws: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES, group: Sequence[str] = LEAGUE) -> DataFrame:
     """One row per team with the draw count and each category's parameters as a struct."""
     cols = []
     for c in categories:
@@ -63,8 +63,8 @@ def team_projections(proj: DataFrame, draws: DataFrame, categories: Sequence[Cat
                 F.when(hit, F.struct("center", "err_mean", "err_sd", "factor"))
             ).alias(f"proj_{c.key}")
         )
-    wide = proj.groupBy("league_id", "team_key").agg(*cols)
-    return wide.join(draws, "league_id", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(DEFAULT_DRAWS)))
+    wide = proj.groupBy(*group, "team_key").agg(*cols)
+    return wide.join(draws, list(group), "left").withColumn("n", F.coalesce(F.col("n"), F.lit(DEFAULT_DRAWS)))
 
 
 def simulate(
@@ -72,18 +72,21 @@ def simulate(
     draws: DataFrame,
     seed: int = DEFAULT_SEED,
     categories: Sequence[Category] = DEFAULT_CATEGORIES,
+    group: Sequence[str] = LEAGUE,
 ) -> DataFrame:
     """One row per team and sim with ``v_<cat>`` draws and ``ranked_<cat>`` flags.
 
-    ``draws`` maps league_id to the number of simulated seasons ``n``.
+    Teams of one ``group`` play each other: a league's current season, or with the season
+    as a further key any number of its seasons at once.
+    ``draws`` maps the group to the number of simulated seasons ``n``.
     A category the team has no projection row for is unranked; null
     moments give a null value, which ranks lowest.
     """
-    wide = team_projections(proj, draws, categories)
+    wide = team_projections(proj, draws, categories, group)
     # The text keys of a team and category are hashed once per team; each
     # draw then hashes only that number and the sim.
     keys = [F.xxhash64(F.lit(seed), F.col("team_key"), F.lit(c.name)).alias(f"_key_{c.key}") for c in categories]
-    sims = spread_draws(wide.select("*", *keys), F.col("n"), ("league_id",))
+    sims = spread_draws(wide.select("*", *keys), F.col("n"), group)
     cols = []
     for c in categories:
         p = F.col(f"proj_{c.key}")
@@ -91,7 +94,7 @@ def simulate(
         value = (p["center"] + p["err_mean"] + p["err_sd"] * z) * p["factor"]
         cols.append(value.alias(f"v_{c.key}"))
         cols.append(p.isNotNull().alias(f"ranked_{c.key}"))
-    return sims.select("league_id", "block", "team_key", "sim", "n", *cols)
+    return sims.select(*group, "block", "team_key", "sim", "n", *cols)
 
 
 def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
@@ -108,17 +111,18 @@ def scenario_draws(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CAT
     )
 
 
-def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES) -> DataFrame:
+def scenario_standings(sims: DataFrame, categories: Sequence[Category] = DEFAULT_CATEGORIES, group: Sequence[str] = LEAGUE) -> DataFrame:
     """Scored simulated seasons: points per category, total and average-tie place per team and sim."""
+    keys = (*group, "block", "sim")
     if "block" in sims.columns:
-        return score(sims, categories, SIM_KEYS, carry=("n",), cluster=False)
-    return score(with_block(sims), categories, SIM_KEYS, carry=("n",))
+        return score(sims, categories, keys, carry=("n",), cluster=False)
+    return score(with_block(sims), categories, keys, carry=("n",))
 
 
-def finishing_odds(scored: DataFrame) -> DataFrame:
+def finishing_odds(scored: DataFrame, group: Sequence[str] = LEAGUE) -> DataFrame:
     """Wins (first place alone), their share in percent and the mean place of each team, in one pass over the draws."""
     wins = F.count_if(F.col("place_avg") == 1.0)
-    return scored.groupBy("league_id", "team_key").agg(
+    return scored.groupBy(*group, "team_key").agg(
         wins.alias("wins"), (wins * 100.0 / F.max("n")).alias("pct_win"), F.avg("place_avg").alias("avg_place")
     )
 

@@ -163,19 +163,23 @@ def projection_table(
     usage_band: DataFrame,
     categories: Sequence[Category] = DEFAULT_CATEGORIES,
 ) -> DataFrame:
-    """One row per current team and category: center, error moments, factor and direction."""
+    """One row per team and category: center, error moments, factor and direction.
+
+    ``band`` holds the error moments of hitting stats by league, or by team where it names teams.
+    """
+    band_key = "team_key" if "team_key" in band.columns else "league_id"
     direction = {c.name: c.direction for c in categories}
-    hit_err = band.select("league_id", "stat_name", "err_mean", "err_sd")
+    hit_err = band.select(band_key, "stat_name", "err_mean", "err_sd")
     pitch_err = usage_band.select("team_key", "stat_name", "err_mean", "err_sd")
 
     counts = (
         hit_proj.filter(F.col("stat_name").isin("R", "RBI", "SB", "TB"))
-        .join(hit_err, ["league_id", "stat_name"], "left")
+        .join(hit_err, [band_key, "stat_name"], "left")
         .select("team_key", F.col("stat_name").alias("category"), F.col("projected").alias("center"), "err_mean", "err_sd", F.lit(1.0).alias("factor"))
     )
     obp_rows = (
         obp.withColumn("stat_name", F.lit("OB"))
-        .join(hit_err, ["league_id", "stat_name"], "left")
+        .join(hit_err, [band_key, "stat_name"], "left")
         .select(
             "team_key",
             F.lit("OBP").alias("category"),

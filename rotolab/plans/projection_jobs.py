@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.operators import fits, odds, periods, projection
+from rotolab.operators import fits, odds, periods, projection, scoring, series
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
-from rotolab.plans.series_jobs import band_table, residuals, usage_band_table
+from rotolab.plans.series_jobs import USAGE_STATS, band_table, residuals, usage_band_table
 from rotolab.sources import store
 
 
@@ -185,3 +185,63 @@ def expected_finish(spark: SparkSession, data_dir: str, season: int = CURRENT_SE
 def points_distribution(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, seed: int = odds.DEFAULT_SEED) -> DataFrame:
     p = Projections(Inputs(spark, data_dir), season)
     return odds.points_distribution(p.scored(seed), p.inp.categories)
+
+
+class PastProjections(Projections):
+    """The projection tables of all finished seasons at once, each as it stood ``days_left`` days before its end.
+
+    Lines, error bands and draws carry the season as a key.  A season's facts after its cut
+    are unknown here, and its errors come from the league's earlier seasons, so only
+    seasons that have one take part.
+    """
+
+    def __init__(self, inp: Inputs, before: int = CURRENT_SEASON, days_left: int = 42):
+        super().__init__(inp, before)
+        self.days_left = days_left
+
+    @cached_property
+    def seasons(self) -> DataFrame:
+        """(league_id, season): finished seasons with an earlier one of the same league."""
+        played = self.inp.past_facts(self.season).select("league_id", "season").distinct()
+        first = played.groupBy("league_id").agg(F.min("season").alias("_first"))
+        return played.join(first, "league_id").filter(F.col("season") > F.col("_first")).drop("_first")
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Facts known at the cut.  They meet the cut through the table of dates, so no join key holds a whole league."""
+        cut = self.inp.league_seasons.join(self.seasons, ["league_id", "season"]).select("league_id", "season", F.date_sub("season_end", self.days_left).alias("_cut"))
+        known = periods.league_dates(self.inp.past_facts(self.season)).join(cut, ["league_id", "season"]).filter(F.col("date") <= F.col("_cut"))
+        return self.inp.past_facts(self.season).join(known.drop("_cut"), ["league_id", "season", "date"], "left_semi")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        return series.series_points(self.facts)
+
+    def table(self) -> DataFrame:
+        moments = fits.earlier_moments(fits.daily_moments(self.resid, self.season, "season"), self.seasons)
+        teams = self.teams
+        days = projection.league_max_day(self.points).withColumnRenamed("max_day", "e")
+        targets = lambda rows, stats: rows.select("league_id", "season", "team_key", "e", F.explode(F.array(*map(F.lit, stats))).alias("stat_name"))
+        band = lambda rows, stats: fits.pooled_band(targets(rows, stats), moments, ("team_key", "stat_name"))
+        usage = self.usage().withColumnRenamed("effective_day", "e")
+        hitting, pitching = band(teams.join(days, ["league_id", "season"]), projection.HITTING_COUNTS), band(usage, USAGE_STATS)
+        table = projection.projection_table(teams, self.totals(), self.capped(), self.obp(), self.rates(), hitting, pitching, self.inp.categories)
+        return table.join(teams.select("team_key", "season"), "team_key")
+
+    def odds(self, seed: int = odds.DEFAULT_SEED) -> DataFrame:
+        group = ("league_id", "season")
+        path = self.inp.out(f"work/past-projection-{uuid.uuid4().hex}")
+        table = self.table()
+        store.write_table(table, path)
+        draws = self.inp.league_seasons.select(*group, F.coalesce("draws", F.lit(odds.DEFAULT_DRAWS)).alias("n"))
+        sims = odds.simulate(store.read_back(self.inp.spark, path, table.schema), draws, seed, self.inp.categories, group)
+        return odds.finishing_odds(odds.scenario_standings(sims, self.inp.categories, group), group)
+
+
+def win_odds_backtest(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, days_left: int = 42, seed: int = odds.DEFAULT_SEED) -> DataFrame:
+    """What the odds said ``days_left`` days before the end of each past season, beside how the team finished."""
+    inp = Inputs(spark, data_dir)
+    final = scoring.standings(inp.past_facts(season), inp.categories)
+    finished = final.select("team_key", F.col("place").alias("final_place"), (F.col("place_avg") == 1.0).alias("won"))
+    found = PastProjections(inp, season, days_left).odds(seed).join(finished, "team_key")
+    return with_owner(found, inp).select("league_id", "season", "team_key", "owner", "pct_win", "final_place", "won")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolab.operators import distributions, forecast, periods, resampling
+from rotolab.operators import bootstrap, distributions, forecast, periods, resampling
 from rotolab.operators.series import rolling_stats, running_totals
 from rotolab.plans.context import CURRENT_SEASON, Inputs
 from rotolab.plans.series_jobs import history_table
@@ -103,6 +103,4 @@ def bayesian_bootstrap(
 ) -> DataFrame:
     """Replicates of each current team's mean daily value of every counting stat."""
     facts = Inputs(spark, data_dir, materialize=False).current_facts(season).filter(F.col("stat_name").isin(*resampling.DRIFT_STATS))
-    return resampling.bayesian_bootstrap(
-        facts, ["team_key", "stat_name"], ["team_key", "stat_name", "date"], "value", n=n, seed=seed
-    )
+    return bootstrap.bayesian_bootstrap(facts, ["team_key", "stat_name"], ["date"], ["value"], bootstrap.weighted_mean("value"), ["mean"], n=n, seed=seed)

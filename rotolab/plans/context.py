@@ -7,7 +7,8 @@ cleans the feed the first time a job asks for the facts.
 
 from __future__ import annotations
 
-import uuid
+import inspect
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotolab.functions.rules import Category, rules_from_table
-from rotolab.operators import cleaning, scoring, series
+from rotolab.operators import cleaning, feed, scoring, series
 from rotolab.operators.cleaning import parsed_feed
 from rotolab.sources import store, tables
 
@@ -26,9 +27,9 @@ CURRENT_SEASON = 2026
 class Inputs:
     """Input tables of one data folder.
 
-    ``materialize`` (the default) writes the clean facts once per job; a job
+    ``materialize`` (the default) stores the clean facts if no job has yet; a job
     whose plan reads the facts along a single branch and never uses the
-    calendar columns sets it to False and cleans in the same pass as its own
+    calendar columns sets it to False and then cleans in the same pass as its own
     work (Catalyst then drops the unused calendar join).
     """
 
@@ -63,21 +64,24 @@ class Inputs:
 
     @cached_property
     def facts_base(self) -> DataFrame:
-        """Clean facts without calendar columns, written once and read back.
+        """Clean facts without calendar columns, stored for all jobs until the feed or the catalog changes.
 
         The cleaning chain (latest-delivery pick, parsing, derived rows) is
         the costly part of every job and the facts feed several branches of
-        most plans (date bounds, active days, standings).  Writing them once
-        to a season-partitioned Parquet table in the shared folder means the
-        chain runs once per job, season filters prune partitions, and a lost
-        executor recomputes nothing upstream of the table.
+        most plans (date bounds, active days, standings).  They are stored as a
+        season-partitioned Parquet table under a stamp of the input files and
+        of the cleaning code, so a second job on the same feed does not clean it again, season
+        filters prune partitions, and a lost executor recomputes nothing
+        upstream of the table.
         """
-        if not self.materialize:
-            return cleaning.clean_facts_base(self.feed, self.catalog)
-        path = self.out(f"work/clean_base-{uuid.uuid4().hex}")
         base = cleaning.clean_facts_base(self.feed, self.catalog)
-        store.write_table(base, path, partition_by=["season"])
-        return store.read_back(self.spark, path, base.schema).select(*cleaning.BASE_COLUMNS)
+        code = zlib.crc32("".join(map(inspect.getsource, (cleaning, feed))).encode())
+        folder = self.out(f"clean/{store.files_stamp(self.spark, *(tables.table_path(self.data_dir, t) for t in ('stat_feed', 'stat_catalog')))}-{code:08x}")
+        stored = store.kept(self.spark, folder, base.schema)
+        if stored is None and not self.materialize:
+            return base
+        stored = store.keep(base, folder, ["season"]) if stored is None else stored
+        return stored.select(*cleaning.BASE_COLUMNS)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotolab.sources.tables import FEED_SCHEMA
 
@@ -64,6 +67,36 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or written again.
+
+    Only names, sizes and times are read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    n, total = files.agg(F.count("*"), F.sum(mark)).first()
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:16]
+
+
+def kept(spark: SparkSession, folder: str, schema) -> DataFrame | None:
+    """The table that ``keep`` has written to ``folder``, or None if there is no complete one."""
+    try:
+        name = spark.read.text(f"{folder}/ready").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return read_back(spark, f"{folder}/{name[0]}", schema) if name else None
+
+
+def keep(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` for later jobs.  Its name is noted last, so they never see half a table, whoever else writes one."""
+    name = f"table-{uuid.uuid4().hex}"
+    write_table(df, f"{folder}/{name}", partition_by)
+    df.sparkSession.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(f"{folder}/ready")
+    return read_back(df.sparkSession, f"{folder}/{name}", df.schema)
+
+
 # Quotes are doubled, and line breaks and outer spaces inside quotes are kept, so texts come back to the character.
 _CSV = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import contextlib
 import io
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from rotolab.plans import feed_jobs, model_jobs, series_jobs, standings_jobs
@@ -36,10 +38,16 @@ def plan_text(df) -> str:
     return out.getvalue()
 
 
+@pytest.fixture(scope="module")
+def new_feed(data_root, tmp_path_factory):
+    """A copy of the tables that no job has cleaned yet."""
+    return shutil.copytree(f"{data_root}/sf0.001", tmp_path_factory.mktemp("feed") / "tables")
+
+
 @pytest.mark.parametrize("job", SINGLE_PASS, ids=lambda j: j.__name__)
-def test_lazy_jobs_read_the_feed_once(spark, data_root, job):
+def test_lazy_jobs_read_the_feed_once(spark, new_feed, job):
     """Jobs that clean in the same pass must not clean twice (no self-join of the facts)."""
-    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    text = plan_text(job(spark, str(new_feed)))
     scans = [line for line in text.splitlines() if line.startswith("Location:") and "stat_feed" in line]
     assert len(scans) == 1, text
 
@@ -59,3 +67,14 @@ def test_simulated_standings_shuffle_once(spark, data_root):
     hashed = [line for line in text.splitlines() if "hashpartitioning(" in line and "block" in line]
     assert len(hashed) == 1, text
     assert scored.count() == 3 * 300
+
+
+def test_a_second_job_does_not_clean_the_same_feed(spark, data_root, tmp_path):
+    data = shutil.copytree(f"{data_root}/sf0.001", tmp_path / "tables")
+    reads_feed = lambda: "stat_feed" in plan_text(standings_jobs.standings_points(spark, str(data)))
+    assert reads_feed()
+    teams = series_jobs.final_values(spark, str(data)).select("team_key").distinct().count()
+    assert not reads_feed() and standings_jobs.standings_points(spark, str(data)).count() == teams
+    feed = spark.read.parquet(f"{data}/stat_feed.parquet").where("season = 2026").toArrow()
+    pq.write_table(feed, data / "stat_feed.parquet")
+    assert reads_feed() and standings_jobs.standings_points(spark, str(data)).where("season < 2026").isEmpty()

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotolab.functions.exprs import keyed_normal
@@ -23,10 +23,11 @@ from rotolab.operators.scoring import score
 DEFAULT_DRAWS = 10000
 DEFAULT_SEED = 42
 SIM_BLOCK = 100
+TASK_ROWS = 100_000  # teams times draws that one task scores together
 LEAGUE = ("league_id",)
 
 
-def spread_draws(df: DataFrame, n: Column, group: Sequence[str], block: int = SIM_BLOCK) -> DataFrame:
+def spread_draws(df: DataFrame, n: Column, group: Sequence[str], block: int | Column = SIM_BLOCK) -> DataFrame:
     """Expand each row into draws ``sim`` = 1..n, partitioned by (group, block).
 
     ``block`` = (sim - 1) div ``block`` is added as a column.  The shuffle
@@ -86,7 +87,10 @@ def simulate(
     # The text keys of a team and category are hashed once per team; each
     # draw then hashes only that number and the sim.
     keys = [F.xxhash64(F.lit(seed), F.col("team_key"), F.lit(c.name)).alias(f"_key_{c.key}") for c in categories]
-    sims = spread_draws(wide.select("*", *keys), F.col("n"), group)
+    # Blocks hold fewer draws where a league has more teams.
+    teams = F.count("*").over(Window.partitionBy(*group))
+    size = F.greatest(F.lit(1), F.least(F.lit(SIM_BLOCK), F.floor(TASK_ROWS / teams))).cast("int")
+    sims = spread_draws(wide.select("*", *keys, size.alias("_size")), F.col("n"), group, F.col("_size"))
     cols = []
     for c in categories:
         p = F.col(f"proj_{c.key}")

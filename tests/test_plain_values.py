@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotolab.functions.rules import DEFAULT_CATEGORIES
-from rotolab.operators import forecast, resampling
+from rotolab.operators import distributions, forecast, odds, resampling
 from rotolab.plans import feed_jobs, model_jobs, projection_jobs, series_jobs, standings_jobs
 
 SEASON = ["league_id", "season"]
@@ -232,3 +232,32 @@ def test_tables_of_a_forecast(spark):
     assert sorted((r["type"], r["day"], r["lower_80"] is None) for r in path if r["team_key"] == "a") == [("forecast", 9, False), ("forecast", 10, False), ("observed", 8, True)]
     share = {(r["team_key"], r["points"]): r["share"] for r in forecast.forecast_points_odds(made, n=4000).collect()}
     assert share["a", 2.0] + share["b", 2.0] == pytest.approx(1) and share["a", 2.0] == pytest.approx(0.9972, abs=0.006)  # 6 apart, sd 1.53 each
+
+
+def test_curves_are_weighted_least_squares(spark, data, points):
+    got = model_jobs.smooth_series(spark, data).toPandas()
+    assert len(got) == 20 * (points.groupby(SERIES).size() >= 4).sum()
+    for r in got.sample(40, random_state=2).itertuples():
+        series = points[(points.team_key == r.team_key) & (points.stat_name == r.stat_name)]
+        away = (series["day"] - r.x).abs()
+        near = away.nsmallest(int(np.ceil(0.75 * len(series))))
+        weight = (1 - (near / near.max()) ** 3) ** 3
+        curve = np.polyfit(series["day"][near.index] - r.x, series["total"][near.index], 2, w=np.sqrt(weight))
+        assert r.fitted == pytest.approx(curve[-1], rel=1e-6, abs=1e-6)
+
+
+def test_rolling_moments_of_a_count(spark):
+    values = [9, 0, 0, 1, 1, 2, 3, 5, 8]
+    facts = spark.createDataFrame([("a", s, i, float(v)) for s in ("R", "ERA") for i, v in enumerate(values)], "team_key string, stat_name string, date int, value double")
+    got = {(r["stat_name"], r["date"]): r for r in distributions.nbinom_moments(facts, width=8).collect()}
+    assert len(got) == 18 and got["R", 6]["n"] is None and got["R", 6]["mu"] is None
+    assert (got["R", 8]["n"], got["R", 8]["mu"]) == (8, 2.5) and got["R", 8]["size"] == pytest.approx(1.4706, abs=1e-4)
+    assert got["ERA", 8]["mu"] == -1
+
+
+def test_draws_do_not_depend_on_blocks(spark, monkeypatch):
+    table = spark.createDataFrame([(1, t, "R", 10.0, 0.0, 1.0, 1.0) for t in "abcd"], "league_id long, team_key string, category string, center double, err_mean double, err_sd double, factor double")
+    simulated = lambda: {(r["team_key"], r["sim"], r["v_r"]) for r in odds.simulate(table, spark.createDataFrame([(1, 250)], "league_id long, n int")).collect()}
+    usual = simulated()
+    monkeypatch.setattr(odds, "TASK_ROWS", 12)
+    assert len(usual) == 1000 and simulated() == usual

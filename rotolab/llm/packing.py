@@ -11,18 +11,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections import namedtuple
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Piece = namedtuple("Piece", "key start ids loss_from total")  # ids: little-endian unsigned 32-bit
+LINE_END = b"\xff" * 4  # no token has this id
 
 
 class Memory:
@@ -43,36 +48,33 @@ class Memory:
 
 
 def part_tokenizer(definition: str) -> tuple[regex.Pattern, str] | None:
-    """How a tokenizer cuts lower-case words into parts, and the definition that encodes such a part.
+    """How a tokenizer cuts lines of lower-case words into parts and line ends, and the definition that encodes such a part.
 
     A part gets the same ids whatever stands around it.  None if the tokenizer does not
-    lower its texts, changes them in another way, or cuts them by a pattern with lookaround.
+    lower its texts, changes them in another way, cuts them by a pattern with groups,
+    or does more to a part than to write its bytes as letters.
     """
     about = json.loads(definition)
     change, cutter = about.get("normalizer") or {}, about.get("pre_tokenizer") or {}
     changes, steps = change.get("normalizers", [change]), cutter.get("pretokenizers", [cutter])
     kinds = {c.get("type") if c.get("type") != "Replace" else c["pattern"].get("Regex") for c in changes}
     cuts = steps[0].get("pattern", {}).get("Regex")
-    if "Lowercase" not in kinds or kinds - {"Lowercase", "NFC", r"\s+"} or not cuts or "(?" in cuts or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
+    if "Lowercase" not in kinds or kinds - {"Lowercase", "NFC", r"\s+"} or not cuts or "(" in cuts or steps[0].get("behavior") != "Removed" or not steps[0].get("invert"):
         return None
-    rest = {"type": "Sequence", "pretokenizers": steps[1:]}
-    return regex.compile(cuts), json.dumps(about | {"normalizer": None, "pre_tokenizer": rest})
-
-
-def _encode(tokenizer, texts: list[str]) -> Iterator[bytes]:
-    for i in range(0, len(texts), 10_000):
-        for found in tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    if [(s.get("type"), s.get("add_prefix_space"), s.get("use_regex")) for s in steps[1:]] != [("ByteLevel", False, False)]:
+        return None
+    return regex.compile(rf"{cuts}|\n"), json.dumps(about | {"normalizer": None, "pre_tokenizer": steps[1]})
 
 
 class TextTokens:
     """Token ids of texts, remembered by word and by part of a word.
 
     Right for tokenizers that split at white space and drop it, so that a text's ids
-    are those of its words in a row.
+    are those of its words in a row.  The new words of all given texts are cut in one
+    go; the whole tokenizer sees only words with special tokens or unusual characters.
     """
 
-    plain = regex.compile(r"[!-~\u00C0-\u00FF]+")  # characters that NFC leaves as they are
+    plain = re.compile(r"[!-~\u00C0-\u00FF]+")  # characters that NFC leaves as they are
 
     def __init__(self, definition: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -80,26 +82,53 @@ class TextTokens:
 
         self.tokenizer, found = Tokenizer.from_str(definition), part_tokenizer(definition)
         self.added = [t["content"].lower() for t in json.loads(definition).get("added_tokens", [])]
-        self.words, self.cuts = Memory(self._word_ids, limit), found and found[0]
-        self.parts = Memory(partial(_encode, Tokenizer.from_str(found[1])), limit) if found else None
-
-    def _cut(self, word: str) -> list[str] | None:
-        """The parts of a word; None for a word that only the whole tokenizer gets right."""
-        if self.cuts and self.plain.fullmatch(word) and not any(t in word.lower() for t in self.added):
-            return self.cuts.findall(word.lower())
-        return None
-
-    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        cut = [self._cut(t) for t in texts]
-        whole = _encode(self.tokenizer, [t for t, parts in zip(texts, cut) if parts is None])
-        known = self.parts(set().union(*filter(None, cut))) if self.parts else {}
-        return (next(whole) if parts is None else b"".join(map(known.__getitem__, parts)) for parts in cut)
+        self.words = Memory(self._cut_words if found else self._whole_words, limit)
+        if found:
+            self.cuts, part = found[0], Tokenizer.from_str(found[1])
+            letters = map(chr, (*range(0x21, 0x7F), *range(0xC0, 0x100)))
+            self.as_bytes = str.maketrans({c: part.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+            self.model, self.parts = part.model, Memory(self._part_ids, limit)
+
+    def _whole_words(self, words: list[bytes]) -> Iterator[bytes]:
+        for i in range(0, len(words), 10_000):
+            for found in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words[i : i + 10_000]], add_special_tokens=False):
+                yield struct.pack(f"<{len(found.ids)}I", *found.ids)
+
+    def _part_ids(self, parts: list[str]) -> Iterator[bytes]:
+        for part in parts:
+            ids = [t.id for t in self.model.tokenize(part.translate(self.as_bytes))]
+            yield struct.pack(f"<{len(ids)}I", *ids) if part != "\n" else LINE_END
+
+    def _cut_words(self, words: list[bytes]) -> Iterator[bytes]:
+        texts = b"\n".join(words).decode("utf-8", "replace").split("\n")
+        simple = [self.plain.fullmatch(t) is not None for t in texts]
+        lower = "\n".join(compress(texts, simple)).lower()
+        if any(t in lower for t in self.added):
+            simple = [s and not any(t in w.lower() for t in self.added) for s, w in zip(simple, texts)]
+            lower = "\n".join(compress(texts, simple)).lower()
+        whole = self._whole_words([w for w, s in zip(words, simple) if not s])
+        found = self.cuts.findall(lower + "\n")
+        known = self.parts(set(found))
+        ids = b"".join(map(known.__getitem__, found))
+        ends = iter((4 * np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF)).tolist())
+        start = 0
+        for s in simple:
+            if s:
+                end = next(ends)
+                yield ids[start:end]
+                start = end + 4
+            else:
+                yield next(whole)
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        words = [t.split() if t else [] for t in texts]
-        known = self.words(set().union(*words))
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        split = pc.ascii_split_whitespace(pa.array([t or b"" for t in texts], pa.binary()).view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        different = coded.dictionary.view(pa.binary()).to_pylist()
+        known = self.words(set(different))
+        ids = pa.array([known[w] for w in different], pa.large_binary()).take(coded.indices)
+        _, ends, joined = ids.buffers()
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), joined]).to_pylist()
 
 
 @lru_cache(maxsize=1)

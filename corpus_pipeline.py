@@ -32,17 +32,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, repeats as separate rows.
-
-    The decisions are written as a narrow table first, so Spark knows how small they are and
-    moves the texts only when there are too many to send.  Null texts have no words and a null
-    id is an id like any other.  Rows that share an id are each taken as often as the most
-    wanted of them; an empty table stays empty.
-    """
-    taken = F.max("copies").cast("tinyint").alias("times taken")
-    decisions = saved(mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed id")).agg(taken), "decisions").where(F.col("times taken") > 0)
-    turns = F.explode(F.sequence(F.lit(1), F.col("times taken").cast("int"))).alias("turn taken")
-    return docs.join(decisions, F.col("doc_id").eqNullSafe(F.col("mixed id"))).select("*", turns).select(docs.columns)
+    """Documents as often as the mix of sources takes them, repeats as separate rows; texts stay where they are."""
+    return mixing.take_mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

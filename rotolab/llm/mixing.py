@@ -11,11 +11,13 @@ source land on the choice whose words come nearest.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotolab.llm.common import WORD, saved
@@ -63,11 +65,14 @@ def fly(share: np.ndarray, size: np.ndarray, rng: np.random.Generator) -> np.nda
     return np.array(share)
 
 
-def land(share: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Landing phase: the few open documents go in or out so that their words, then their number, stay nearest."""
+def land(share: np.ndarray, size: np.ndarray, owed: float = 0.0) -> np.ndarray:
+    """Landing phase: the few open documents go in or out so that their words, then their number, stay nearest.
+
+    ``owed`` words are wanted beyond the shares.
+    """
     open_ = np.flatnonzero((share > 0) & (share < 1))
     choices = np.array(list(product((0.0, 1.0), repeat=len(open_))))
-    words, documents = (np.abs((choices - share[open_]) @ x) for x in (size[open_], np.ones(len(open_))))
+    words, documents = (np.abs((choices - share[open_]) @ x - more) for x, more in ((size[open_], owed), (np.ones(len(open_)), 0)))
     share = share.copy()
     share[open_] = choices[np.lexsort((documents, words.round(6)))[0]]
     return share
@@ -85,6 +90,16 @@ def _round(rows: DataFrame, last: bool, turn: int) -> DataFrame:
     return rows.groupBy("source", "block").applyInPandas(solve, rows.schema)
 
 
+def _words(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _shares(targets: DataFrame) -> DataFrame:
+    """Adds how often a source gives all its documents, and the share of them that it gives once more."""
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return targets.withColumn("whole", F.floor(ratio + 1e-9)).withColumn("share", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> DataFrame:
     """How often the mix takes each document so that sources give words by weight.
 
@@ -94,11 +109,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     choice depends on ids, sizes and sources alone, not on how rows are spread.  Rows
     with equal ids are separate documents.
     """
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), _words(text_col).alias("size"))
     sizes = saved(sizes, "sizes")
     targets = saved(source_targets(sizes, weights, most), "targets")
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    wanted = targets.withColumn("whole", F.floor(ratio + 1e-9)).withColumn("share", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+    wanted = _shares(targets)
     joined = sizes.join(F.broadcast(wanted) if targets.count() <= 10_000 else wanted, sizes["source"].eqNullSafe(wanted["source"])).drop(wanted["source"])
     rows = joined.select("id", "source", "size", "source_size", "target", "whole", F.when(F.col("share") < 1e-9, 0.0).otherwise(F.col("share")).alias("share"), "n", F.xxhash64("id").alias("key"))
     most_rows, turn, done = targets.agg(F.max("n")).first()[0] or 0, 0, []
@@ -117,3 +131,41 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for part in done[1:]:
         out = out.union(part)
     return out.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", (F.col("whole") + F.col("share")).cast("int").alias("copies"))
+
+
+def _copies(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Times each row is taken.  What a batch gives too little of a source, the task's next batch gives more.
+
+    Tasks start with different debts, evenly spread over a document's mean size, so that
+    sources with few documents in every task are not always rounded the same way.
+    """
+    task, owed = TaskContext.get().partitionId(), {}
+    rng = np.random.default_rng(task)
+    for source, size, whole, share, mean in batches:
+        size, share = size.to_numpy(float), share.to_numpy(float, copy=True)
+        for key, rows in source.groupby(source).indices.items():
+            debt = owed.get(key, ((0.618034 * task + 0.754878 * key) % 1 - 0.5) * mean.iloc[rows[0]])
+            wanted, flying = share[rows] @ size[rows], rows[:-LANDING]
+            share[flying] = fly(share[flying], size[flying], rng)
+            share[rows] = land(share[rows], size[rows], debt)
+            owed[key] = debt + wanted - share[rows] @ size[rows]
+        yield whole + pd.Series(share.round()).astype(int)
+
+
+def take_mix(docs: DataFrame, text_col: str = "text", source_col: str = "source", *, weights: tuple[float, ...] = (1, 2, 3), most: float = 3) -> DataFrame:
+    """The rows of ``docs`` as often as a mix of sources by weight takes them, repeats as separate rows.
+
+    Flight and landing take place where the rows lie, a batch at a time, so texts are not
+    shuffled; the choice then depends on how rows are spread over tasks.  For a choice
+    that depends on the documents alone, see ``mix_sources``.
+
+    Every row counts by itself, whatever its other columns hold.  Null texts have no
+    words; a null source is a source of its own; an empty table stays empty.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), _words(text_col).alias("size"))
+    targets = saved(source_targets(rows.select("source", "size"), weights, most), "targets")
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source")))
+    wanted = _shares(targets).select(F.col("source").alias("of"), place.alias("place"), "whole", "share", (F.col("source_size") / F.col("n")).alias("mean"))
+    joined = rows.join(F.broadcast(wanted) if targets.count() <= 10_000 else wanted, F.col("source").eqNullSafe(F.col("of")))
+    copies = F.pandas_udf(_copies, "int").asNondeterministic()("place", "size", "whole", "share", "mean")
+    return joined.select("row", copies.alias("copies")).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

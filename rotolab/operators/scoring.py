@@ -60,6 +60,43 @@ def category_values(sums: DataFrame, categories: Sequence[Category] = DEFAULT_CA
     return sums.select("*", *cols)
 
 
+def category_rows(values: DataFrame, categories: Sequence[Category], keep: Sequence[str]) -> DataFrame:
+    """One row per team and category in which it is ranked: ``keep``, category, value and ``k``, which grows with merit."""
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(c.name).alias("category"),
+                F.col(f"v_{c.key}").cast("double").alias("value"),
+                # Ranked teams with a null rate tie at minus infinity, below
+                # every real value.
+                F.coalesce(F.col(f"v_{c.key}") * F.lit(float(c.direction)), F.lit(float("-inf"))).alias("k"),
+                F.coalesce(F.col(f"ranked_{c.key}"), F.lit(False)).alias("ranked"),
+            )
+            for c in categories
+        ]
+    )
+    return values.select(*keep, F.inline(items)).filter(F.col("ranked"))
+
+
+def team_rows(points: DataFrame, categories: Sequence[Category], keep: Sequence[str]) -> DataFrame:
+    """Category rows with ``points`` and ``n_ranked`` back to one row per team, with group points and total points."""
+    aggs = []
+    for c in categories:
+        hit = F.col("category") == c.name
+        aggs += [
+            F.max(F.when(hit, F.col("points"))).cast("double").alias(f"p_{c.key}"),
+            F.max(F.when(hit, F.col("value"))).alias(f"v_{c.key}"),
+            F.coalesce(F.max(F.when(hit, F.lit(True))), F.lit(False)).alias(f"ranked_{c.key}"),
+            F.max(F.when(hit, F.col("n_ranked"))).alias(f"n_ranked_{c.key}"),
+        ]
+    df = points.groupBy(*keep).agg(*aggs)
+    for g in GROUPS:
+        members = [c for c in categories if c.group == g]
+        total = sum((F.coalesce(F.col(f"p_{c.key}"), F.lit(0.0)) for c in members), F.lit(0.0))
+        df = df.withColumn(f"{g}_points", total)
+    return df.withColumn("points", sum((F.col(f"{g}_points") for g in GROUPS), F.lit(0.0)))
+
+
 def score(
     values: DataFrame,
     categories: Sequence[Category] = DEFAULT_CATEGORIES,
@@ -85,41 +122,15 @@ def score(
     """
     if cluster:
         values = values.repartition(*keys)
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(c.name).alias("category"),
-                F.col(f"v_{c.key}").cast("double").alias("value"),
-                # Ranked teams with a null rate tie at minus infinity, below
-                # every real value.
-                F.coalesce(F.col(f"v_{c.key}") * F.lit(float(c.direction)), F.lit(float("-inf"))).alias("k"),
-                F.coalesce(F.col(f"ranked_{c.key}"), F.lit(False)).alias("ranked"),
-            )
-            for c in categories
-        ]
-    )
-    long = values.select(*keys, "team_key", *carry, F.inline(items)).filter(F.col("ranked"))
+    teams = (*keys, "team_key", *carry)
+    long = category_rows(values, categories, teams)
     order = Window.partitionBy(*keys, "category").orderBy("k")
     peers = order.rangeBetween(Window.currentRow, Window.currentRow)
     whole = Window.partitionBy(*keys, "category")
     pts = long.withColumn(
         "points", F.rank().over(order) + (F.count(F.lit(1)).over(peers) - 1) / 2.0
     ).withColumn("n_ranked", F.count(F.lit(1)).over(whole))
-    aggs = []
-    for c in categories:
-        hit = F.col("category") == c.name
-        aggs += [
-            F.max(F.when(hit, F.col("points"))).cast("double").alias(f"p_{c.key}"),
-            F.max(F.when(hit, F.col("value"))).alias(f"v_{c.key}"),
-            F.coalesce(F.max(F.when(hit, F.lit(True))), F.lit(False)).alias(f"ranked_{c.key}"),
-            F.max(F.when(hit, F.col("n_ranked"))).alias(f"n_ranked_{c.key}"),
-        ]
-    df = pts.groupBy(*keys, "team_key", *carry).agg(*aggs)
-    for g in GROUPS:
-        members = [c for c in categories if c.group == g]
-        total = sum((F.coalesce(F.col(f"p_{c.key}"), F.lit(0.0)) for c in members), F.lit(0.0))
-        df = df.withColumn(f"{g}_points", total)
-    df = df.withColumn("points", sum((F.col(f"{g}_points") for g in GROUPS), F.lit(0.0)))
+    df = team_rows(pts, categories, teams)
     by_points = Window.partitionBy(*keys).orderBy(F.col("points").desc())
     tied = by_points.rangeBetween(Window.currentRow, Window.currentRow)
     return df.withColumn("place", F.rank().over(by_points).cast("int")).withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rotolab.functions.exprs import any_true
 from rotolab.functions.rules import Category, group_categories, stats_needed
-from rotolab.operators import periods, revisions, scoring
+from rotolab.operators import contest, periods, revisions, scoring
 from rotolab.plans.context import CURRENT_SEASON, Inputs, with_owner
 from rotolab.sources import store
 
@@ -153,6 +153,13 @@ def standings_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points_table(_scored(inp), inp)
 
 
+def season_contest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team of a season against all others, as if all leagues were one: points and place among all."""
+    inp = Inputs(spark, data_dir)
+    sums = scoring.team_stat_sums(inp.facts, stats_needed(tuple(inp.categories)))
+    return points_table(contest.season_contest(scoring.category_values(sums, inp.categories), inp.categories), inp)
+
+
 def standings_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall standings as one row per team and numeric column."""
     inp = Inputs(spark, data_dir, materialize=False)

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product as a Voronoi join.
 
-Vectors are grouped by their nearest pivot and large groups are cut into blocks.  Each
-block's summary (rows, largest distance to its pivot, largest length) bounds the scores
-that a query can find there from above and below.  A query is sent only to blocks whose
-upper bound reaches the k-th best score that the lower bounds already guarantee.
+Vectors are grouped by their nearest pivot.  Each group's summary (rows, largest distance
+to its pivot, largest length) bounds the scores that a query can find there from above and
+below.  A query is sent only to groups whose upper bound reaches the k-th best score that
+the lower bounds already guarantee.  Large groups are cut into blocks and many queries into
+shares, so that a task compares a bounded number of each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from rotolab.llm.common import saved
 
 BLOCK = 2048  # vectors solved together; a crowded group becomes many blocks
+QUERIES = 8192  # queries that meet a block at once, on average; more are dealt into shares
 
 
 def _matrix(column) -> np.ndarray:
@@ -31,7 +33,8 @@ def _usable(vector: str):
 def assign_pivots(rows: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """The nearest pivot of each vector of ``rows(id, vector)``: adds pivot, radius and norm.
 
-    ``pivots`` holds a matrix for each number of components; its first row is zero.
+    ``pivots`` holds a matrix for each number of components; vectors of other lengths
+    share the zero vector.
     """
 
     def nearest(batches):
@@ -61,12 +64,12 @@ def top_matches(data: DataFrame, is_query, k: int, id_col: str = "vec_id", vecto
     rows = data.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")).where("id is not null").where(_usable("vector"))
     chosen: dict[int, list] = {}
     for r in rows.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vector").collect():
-        chosen.setdefault(len(r["vector"]), [[0.0] * len(r["vector"])]).append(r["vector"])
+        chosen.setdefault(len(r["vector"]), []).append(r["vector"])
     points = {size: np.array(p) for size, p in chosen.items()}
     placed = assign_pivots(rows.select("id", "vector"), points)
     counts = placed.groupBy("width", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     home = saved(placed.join(F.broadcast(counts), ["width", "pivot"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks"), "vectors")
-    summary = home.groupBy("width", "pivot", "block").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.max("norm").alias("norm")).toArrow()
+    summary = home.groupBy("width", "pivot").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.max("norm").alias("norm"), (F.max("block") + 1).alias("blocks")).toArrow()
     shipped = data.sparkSession.sparkContext.broadcast({name: summary[name].to_numpy() for name in summary.column_names})
 
     def visit(batches):
@@ -84,12 +87,16 @@ def top_matches(data: DataFrame, is_query, k: int, id_col: str = "vec_id", vecto
                 sure = np.take_along_axis(centre - slack, order, axis=1)
                 held = np.cumsum(about["n"][mine][order], axis=1) >= k + 1  # one of them may be the query itself
                 floor = np.where(held.any(axis=1), sure[np.arange(len(q)), held.argmax(axis=1)], -np.inf)
-                row, block = np.nonzero(upper >= floor[:, None])
+                row, group = np.nonzero(upper >= floor[:, None])
                 found = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*found.columns, *(pa.array(about[x][mine][block]) for x in ("width", "pivot", "block"))], ["id", "vector", "width", "pivot", "block"])
+                yield pa.RecordBatch.from_arrays([*found.columns, *(pa.array(about[x][mine][group]) for x in ("width", "pivot", "blocks"))], ["id", "vector", "width", "pivot", "blocks"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    asked = rows.where("asks").select("id", "vector").mapInArrow(visit, f"id {kind}, vector array<double>, width int, pivot int, block int")
+    asking = rows.where("asks").select("id", "vector")
+    shares = -(-asking.count() // QUERIES) or 1
+    asked = asking.mapInArrow(visit, f"id {kind}, vector array<double>, width int, pivot int, blocks int")
+    asked = asked.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = home.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
 
     def solve(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         asks, ids = np.array(queries["id"].to_pylist()), np.array(vectors["id"].to_pylist())
@@ -108,7 +115,7 @@ def top_matches(data: DataFrame, is_query, k: int, id_col: str = "vec_id", vecto
         types = (queries.schema.field("id").type, queries.schema.field("id").type, pa.float64())
         return pa.table([pa.array([getattr(v, "item", lambda v=v: v)() for v in c], t) for c, t in zip(out, types)], names=["query_id", "id", "score"])
 
-    keys = ("width", "pivot", "block")
-    found = asked.groupBy(*keys).cogroup(home.select("id", "vector", *keys).groupBy(*keys)).applyInArrow(solve, f"query_id {kind}, id {kind}, score double")
+    keys = ("width", "pivot", "block", "share")
+    found = asked.select("id", "vector", *keys).groupBy(*keys).cogroup(met.select("id", "vector", *keys).groupBy(*keys)).applyInArrow(solve, f"query_id {kind}, id {kind}, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -309,3 +309,18 @@ def test_remembered_parts_keep_the_ids(tmp_path):
     for at in range(0, len(texts), 100):
         for text, ids in zip(texts[at : at + 100], encode([t.encode() for t in texts[at : at + 100]])):
             assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_matches_of_many_queries_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK", 40)
+    monkeypatch.setattr(nearest, "QUERIES", 60)
+    x = np.random.default_rng(6).integers(-50, 50, (500, 8)).astype(float)
+    x[100:260] = x[100]  # a group of copies larger than a block
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest.top_matches(data, F.col("vec_id") % 2 == 0, 4, pivots=6).collect()}
+    want = {}
+    for i in range(0, 500, 2):
+        scores = x @ x[i]
+        best = [j for j in np.lexsort((np.arange(500), -scores)) if j != i][:4]
+        want |= {(i, n): (j, scores[j]) for n, j in enumerate(best, 1)}
+    assert got == want

@@ -78,3 +78,21 @@ def test_a_second_job_does_not_clean_the_same_feed(spark, data_root, tmp_path):
     feed = spark.read.parquet(f"{data}/stat_feed.parquet").where("season = 2026").toArrow()
     pq.write_table(feed, data / "stat_feed.parquet")
     assert reads_feed() and standings_jobs.standings_points(spark, str(data)).where("season < 2026").isEmpty()
+
+
+def exchanges_of_rows(df) -> list[str]:
+    """The planned exchanges by a team or a series, which move whole rows."""
+    return [line for line in plan_text(df).splitlines() if line.startswith("Arguments: hashpartitioning(team_key")]
+
+
+@pytest.mark.parametrize("job", (series_jobs.rolling_stats, series_jobs.gap_to_leader), ids=lambda j: j.__name__)
+def test_cleaning_and_series_share_one_exchange(spark, new_feed, job):
+    assert len(exchanges_of_rows(job(spark, str(new_feed)))) == 1
+
+
+def test_large_feeds_are_shared_by_more_tasks(spark, monkeypatch):
+    from rotolab.sources import tables
+
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    assert tables.tasks_for(spark.range(1001)) == 101
+    assert tables.tasks_for(spark.range(5)) == int(spark.conf.get("spark.sql.shuffle.partitions"))

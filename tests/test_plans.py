@@ -96,3 +96,14 @@ def test_large_feeds_are_shared_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
     assert tables.tasks_for(spark.range(1001)) == 101
     assert tables.tasks_for(spark.range(5)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rolling_stats_of_equal_and_large_values(spark):
+    from rotolab.operators.series import rolling_stats
+
+    values = [0.1] * 8 + [4e9, 4e9 + 1, 4e9 + 5]
+    facts = spark.createDataFrame([("t", "K", i, v) for i, v in enumerate(values)], "team_key string, stat_name string, date int, value double")
+    rows = rolling_stats(facts, (3,)).orderBy("date").collect()
+    assert rows[1].mean_3 is None and rows[1].sd_3 is None
+    assert all(r.mean_3 == 0.1 and r.sd_3 == 0.0 for r in rows[2:8])
+    assert rows[-1].mean_3 == 4e9 + 2 and abs(rows[-1].sd_3 - 7**0.5) < 1e-12

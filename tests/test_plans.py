@@ -107,3 +107,12 @@ def test_rolling_stats_of_equal_and_large_values(spark):
     assert rows[1].mean_3 is None and rows[1].sd_3 is None
     assert all(r.mean_3 == 0.1 and r.sd_3 == 0.0 for r in rows[2:8])
     assert rows[-1].mean_3 == 4e9 + 2 and abs(rows[-1].sd_3 - 7**0.5) < 1e-12
+
+
+def test_csv_archives_are_compressed(spark, tmp_path):
+    from rotolab.sources import store
+
+    rows = spark.range(1000).selectExpr("id", "'the same text in every row' as text")
+    store.write_csv(rows, str(tmp_path / "csv"))
+    assert sum(f.stat().st_size for f in (tmp_path / "csv").glob("part-*")) < 10_000
+    assert store.scan_csv(spark, str(tmp_path / "csv"), rows.schema).exceptAll(rows).isEmpty()

@@ -31,19 +31,19 @@ def active_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return series.running_totals(series.with_active_day(inp.by_team(inp.facts), inp.facts)).select(
+    return series.running_totals(series.with_active_day(inp.facts_by_team, inp.at_bats)).select(
         "team_key", "stat_name", "date", "active_day", "value", "running_total"
     )
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir, materialize=False)
-    return series.rolling_stats(inp.by_team(inp.facts.select("team_key", "stat_name", "date", "value")))
+    return series.rolling_stats(inp.facts_by_team.select("team_key", "stat_name", "date", "value"))
 
 
 def gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir, materialize=False)
-    totals = series.running_totals(inp.by_team(inp.facts))
+    totals = series.running_totals(inp.facts_by_team)
     return series.gap_to_leader(totals).select("team_key", "stat_name", "date", "running_total", "leader_total", "gap")
 
 
@@ -135,7 +135,7 @@ def usage_residual_band(spark: SparkSession, data_dir: str, current_season: int
 
 
 def history_table(inp: Inputs, current_season: int = CURRENT_SEASON) -> DataFrame:
-    past = inp.by_team(inp.past_facts(current_season))
+    past = inp.facts_by_team.filter(F.col("season") < current_season)
     return series.rolling_stats(past).select(*HISTORY_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import shutil
 
@@ -116,3 +117,19 @@ def test_csv_archives_are_compressed(spark, tmp_path):
     store.write_csv(rows, str(tmp_path / "csv"))
     assert sum(f.stat().st_size for f in (tmp_path / "csv").glob("part-*")) < 10_000
     assert store.scan_csv(spark, str(tmp_path / "csv"), rows.schema).exceptAll(rows).isEmpty()
+
+
+def test_a_team_day_is_stored_as_one_row(spark):
+    """Stats delivered together share a row; a later correction has its own, with its own names.  The rows are made up."""
+    from rotolab.operators import cleaning
+    from rotolab.sources.tables import FEED_SCHEMA, STAT_CATALOG_SCHEMA
+
+    day, first, later = dt.date(2025, 5, 1), dt.datetime(2025, 5, 2), dt.datetime(2025, 5, 3)
+    row = lambda stat, value, name, at: (1, value, day, "t", "m", name, "date", stat, 1, 2025, at)
+    feed = [row("AVG", "3/10", "Old", first), row("OBP", ".400", "Old", first), row("R", "2", "Old", first)]
+    catalog = spark.createDataFrame([("R", 7, "hitting", True)], STAT_CATALOG_SCHEMA)
+    days = cleaning.team_days(spark.createDataFrame(feed, FEED_SCHEMA))
+    assert days.count() == 1 and cleaning.day_facts(days, catalog).count() == 7
+    corrected = spark.createDataFrame([*feed, row("R", "5", "New", later), row("OBP", "-", "New", later)], FEED_SCHEMA)
+    facts = {f.stat_name: (f.value, f.team_name, f.hit_pitch) for f in cleaning.clean_facts_base(corrected, catalog).collect()}
+    assert facts == {"AVG": (0.3, "Old", None), "H": (3.0, "Old", None), "AB": (10.0, "Old", None), "R": (5.0, "New", "hitting")}

@@ -133,3 +133,16 @@ def test_a_team_day_is_stored_as_one_row(spark):
     corrected = spark.createDataFrame([*feed, row("R", "5", "New", later), row("OBP", "-", "New", later)], FEED_SCHEMA)
     facts = {f.stat_name: (f.value, f.team_name, f.hit_pitch) for f in cleaning.clean_facts_base(corrected, catalog).collect()}
     assert facts == {"AVG": (0.3, "Old", None), "H": (3.0, "Old", None), "AB": (10.0, "Old", None), "R": (5.0, "New", "hitting")}
+
+
+def test_projections_store_moments_of_past_errors_only(spark, data_root):
+    from pathlib import Path
+
+    from rotolab.plans.context import Inputs
+    from rotolab.plans.projection_jobs import Projections
+
+    inp = Inputs(spark, f"{data_root}/sf0.001")
+    projections = Projections(inp)
+    projections.table()
+    assert not list(Path(inp.out("work")).glob("residuals-*"))
+    assert projections.moments.groupBy("league_id", "stat_name", "active_day").count().where("count > 1").isEmpty()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -71,7 +72,10 @@ def test_simulated_standings_shuffle_once(spark, data_root):
 
 
 def test_a_second_job_does_not_clean_the_same_feed(spark, data_root, tmp_path):
-    data = shutil.copytree(f"{data_root}/sf0.001", tmp_path / "tables")
+    data = tmp_path / "tables"
+    data.mkdir()
+    for table in os.scandir(f"{data_root}/sf0.001"):
+        shutil.copyfile(table.path, data / table.name)  # without the mode, so that the test can write the feed again
     reads_feed = lambda: "stat_feed" in plan_text(standings_jobs.standings_points(spark, str(data)))
     assert reads_feed()
     teams = series_jobs.final_values(spark, str(data)).select("team_key").distinct().count()

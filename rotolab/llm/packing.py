@@ -36,15 +36,19 @@ class Memory:
     def __init__(self, compute, limit: int):
         self.compute, self.limit, self.recent, self.older = compute, limit, {}, {}
 
-    def __call__(self, keys: set) -> dict:
+    def __call__(self, keys: list) -> list:
+        """The values of ``keys``, which are all different, in their order."""
         if len(self.recent) > self.limit:
             self.recent, self.older = {}, self.recent
-        missing = keys.difference(self.recent)
-        again = missing.intersection(self.older)
-        self.recent.update((k, self.older[k]) for k in again)
-        new = list(missing - again)
-        self.recent.update(zip(new, self.compute(new)))
-        return self.recent
+        values = list(map(self.recent.get, keys))
+        missing = [i for i, v in enumerate(values) if v is None]
+        for i in missing:
+            values[i] = self.older.get(keys[i])
+        new = [i for i in missing if values[i] is None]
+        for i, value in zip(new, self.compute([keys[i] for i in new])):
+            values[i] = value
+        self.recent.update((keys[i], values[i]) for i in missing)
+        return values
 
 
 def part_tokenizer(definition: str) -> tuple[regex.Pattern, str] | None:
@@ -66,6 +70,12 @@ def part_tokenizer(definition: str) -> tuple[regex.Pattern, str] | None:
     return regex.compile(rf"{cuts}|\n"), json.dumps(about | {"normalizer": None, "pre_tokenizer": steps[1]})
 
 
+@lru_cache(maxsize=256)
+def _packed(n: int):
+    """A function that writes ``n`` ids as bytes."""
+    return struct.Struct(f"<{n}I").pack
+
+
 class TextTokens:
     """Token ids of texts, remembered by word and by part of a word.
 
@@ -92,14 +102,15 @@ class TextTokens:
     def _whole_words(self, words: list[bytes]) -> Iterator[bytes]:
         for i in range(0, len(words), 10_000):
             for found in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words[i : i + 10_000]], add_special_tokens=False):
-                yield struct.pack(f"<{len(found.ids)}I", *found.ids)
+                yield _packed(len(found.ids))(*found.ids)
 
     def _part_ids(self, parts: list[str]) -> Iterator[bytes]:
+        tokenize, as_bytes = self.model.tokenize, self.as_bytes
         for part in parts:
-            ids = [t.id for t in self.model.tokenize(part.translate(self.as_bytes))]
-            yield struct.pack(f"<{len(ids)}I", *ids) if part != "\n" else LINE_END
+            ids = [t.id for t in tokenize(part if part.isascii() else part.translate(as_bytes))]
+            yield _packed(len(ids))(*ids) if part != "\n" else LINE_END
 
-    def _cut_words(self, words: list[bytes]) -> Iterator[bytes]:
+    def _cut_words(self, words: list[bytes]) -> list[bytes]:
         texts = b"\n".join(words).decode("utf-8", "replace").split("\n")
         simple = [self.plain.fullmatch(t) is not None for t in texts]
         lower = "\n".join(compress(texts, simple)).lower()
@@ -108,24 +119,21 @@ class TextTokens:
             lower = "\n".join(compress(texts, simple)).lower()
         whole = self._whole_words([w for w, s in zip(words, simple) if not s])
         found = self.cuts.findall(lower + "\n")
-        known = self.parts(set(found))
+        parts = list(set(found))
+        known = dict(zip(parts, self.parts(parts)))
         ids = b"".join(map(known.__getitem__, found))
-        ends = iter((4 * np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF)).tolist())
-        start = 0
-        for s in simple:
-            if s:
-                end = next(ends)
-                yield ids[start:end]
-                start = end + 4
-            else:
-                yield next(whole)
+        ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF)).tolist()
+        cut = [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+        if all(simple):
+            return cut
+        cut = iter(cut)
+        return [next(cut if s else whole) for s, _ in zip(simple, words)]
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array([t or b"" for t in texts], pa.binary()).view(pa.string()))
         coded = split.flatten().dictionary_encode()
-        different = coded.dictionary.view(pa.binary()).to_pylist()
-        known = self.words(set(different))
-        ids = pa.array([known[w] for w in different], pa.large_binary()).take(coded.indices)
+        different = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self.words(different), pa.large_binary()).take(coded.indices)
         _, ends, joined = ids.buffers()
         bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), joined]).to_pylist()
@@ -149,15 +157,19 @@ def fill_sequences(pieces: list[Piece], limits: tuple[int, int, int], keep: int)
     pieces = list(pieces)
     size = np.array([len(p.ids) // 4 for p in pieces])
     demand = np.stack([size, np.ones_like(size), [_loss(p.start, p.start + n, p.loss_from) for p, n in zip(pieces, size)]], axis=1).astype(float)
+    demand = np.asfortranarray(demand)  # each kind of demand in one run of memory
+    tokens, counts, losses = demand.T
     waiting = np.ones(len(pieces), bool)
     scale = 1 / np.square(np.array(limits, float))
     done = []
     while (left := np.count_nonzero(waiting)) > keep:
         room, chosen = np.array(limits, float), []
         while left and room.min() > 0:
-            value = np.where(waiting & (demand <= room).all(axis=1), demand @ (scale * room), -1)
+            fits = waiting & (tokens <= room[0]) & (counts <= room[1]) & (losses <= room[2])
+            value = np.where(fits, demand @ (scale * room), -1)
             best = int(value.argmax())
-            longest = int(np.where(waiting, demand[:, 0], -1).argmax())
+            if value[best] < 0 or room[1] == 1:
+                longest = int(np.where(waiting, tokens, -1).argmax())
             if value[best] < 0 or room[1] == 1 and demand[longest, 0] > room[0]:
                 piece = pieces[longest]
                 take = int(min(room[0], max(0, piece.loss_from - piece.start) + room[2], demand[longest, 0]))

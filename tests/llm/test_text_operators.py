@@ -274,6 +274,19 @@ def test_peeling_recovers_every_digest(spark):
         assert sorted(r["apart"]) == sorted(set(r["a"]) ^ set(r["b"])) and len(r["apart"]) == 81 + 51
 
 
+def test_remembered_values_come_in_the_order_asked_for():
+    asked = []
+
+    def double(keys):
+        asked.extend(keys)
+        return [2 * k for k in keys]
+
+    memory = packing.Memory(double, limit=3)
+    assert memory([3, 1, 2, 5]) == [6, 2, 4, 10]
+    assert memory([5, 7, 3]) == [10, 14, 6]  # some new, some from before the limit was passed
+    assert memory([]) == [] and asked == [3, 1, 2, 5, 7]
+
+
 def test_packed_ids_are_the_tokenizers(docs, nothing, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

@@ -184,15 +184,21 @@ def rolling_residuals(resid: DataFrame, k: int = 7) -> DataFrame:
     )
 
 
+def all_days_errors(resid: DataFrame, current_season: int) -> DataFrame:
+    """Past errors of the 'all' backtest; ``resid`` is the residual table, or rows of that backtest alone."""
+    past = resid.filter(F.col("season") < current_season)
+    return past.filter(F.col("resid_type") == "all") if "resid_type" in resid.columns else past
+
+
 def residual_band(resid: DataFrame, current_day: DataFrame, current_stats: DataFrame, current_season: int, band: int = BAND_DAYS) -> DataFrame:
     """Mean and sample sd of past 'all' residuals per league and stat for days [d - band, d].
 
     ``current_day`` has (league_id, day): the latest active day of each
     league's current season; ``current_stats`` the (league_id, stat_name)
     pairs of the current season.  The band's residuals are aggregated per
-    league and stat directly, pooled over teams and seasons.
+    league and stat directly, pooled over teams and seasons.  ``resid`` as in ``all_days_errors``.
     """
-    past = resid.filter((F.col("resid_type") == "all") & (F.col("season") < current_season))
+    past = all_days_errors(resid, current_season)
     # The band's whole days as rows, so residuals join on (league, day): a
     # league's past residuals spread over their days instead of one task.
     band_days = current_day.select(
@@ -214,11 +220,9 @@ def residual_band(resid: DataFrame, current_day: DataFrame, current_stats: DataF
 def daily_moments(resid: DataFrame, current_season: int, *by: str) -> DataFrame:
     """Count, mean and second central moment of past 'all' residuals per league, stat and day (and ``by``).
 
-    ``resid`` is the residual table, or rows of the 'all' backtest alone.
+    ``resid`` as in ``all_days_errors``.
     """
-    past = resid.filter((F.col("season") < current_season) & F.col("residual").isNotNull())
-    if "resid_type" in resid.columns:
-        past = past.filter(F.col("resid_type") == "all")
+    past = all_days_errors(resid, current_season).filter(F.col("residual").isNotNull())
     return past.groupBy("league_id", "stat_name", "active_day", *by).agg(
         F.count("residual").alias("d_n"),
         F.avg("residual").alias("d_mean"),

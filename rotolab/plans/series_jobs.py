@@ -107,16 +107,20 @@ def current_day(inp: Inputs, current_season: int = CURRENT_SEASON) -> DataFrame:
     return days.groupBy("league_id").agg(F.max("active_day").alias("day"))
 
 
+def line_errors(inp: Inputs, current_season: int = CURRENT_SEASON) -> DataFrame:
+    """Past errors of the line through all days so far; the other backtest is not computed."""
+    return backtested(inp, current_season).withColumn("residual", F.col("predicted_all") - F.col("actual"))
+
+
 def residual_band(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
     inp = Inputs(spark, data_dir)
     stats = inp.current_facts(current_season).select("league_id", "stat_name").distinct()
-    return fits.residual_band(residuals(inp, current_season), current_day(inp, current_season), stats, current_season)
+    return fits.residual_band(line_errors(inp, current_season), current_day(inp, current_season), stats, current_season)
 
 
 def error_moments(inp: Inputs, current_season: int = CURRENT_SEASON, *by: str) -> DataFrame:
-    """Daily moments of the past errors of the line through all days so far; the other backtest is not computed."""
-    errors = backtested(inp, current_season).withColumn("residual", F.col("predicted_all") - F.col("actual"))
-    return fits.daily_moments(errors, current_season, *by)
+    """Daily moments of the past errors of the line through all days so far."""
+    return fits.daily_moments(line_errors(inp, current_season), current_season, *by)
 
 
 def pooled_band_table(inp: Inputs, current_season: int, moments: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def test_lazy_jobs_read_the_feed_once(spark, new_feed, job):
     assert len(scans) == 1, text
 
 
+def test_only_the_backtests_asked_for_are_computed(spark, data_root):
+    """The band needs no line through the last days, which alone uses ranges."""
+    data = f"{data_root}/sf0.001"
+    assert "RangeFrame" in plan_text(series_jobs.backtest_trailing(spark, data))
+    assert "RangeFrame" not in plan_text(series_jobs.residual_band(spark, data))
+
+
 def test_simulated_standings_shuffle_once(spark, data_root):
     """Drawing and scoring simulated seasons plans one exchange of draws (plus small lookups)."""
     from rotolab.functions.rules import DEFAULT_CATEGORIES

@@ -56,10 +56,13 @@ def trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.trend_fits(Inputs(spark, data_dir).points)
 
 
-def backtested(inp: Inputs, current_season: int = CURRENT_SEASON, lookback: int = fits.DEFAULT_LOOKBACK) -> DataFrame:
-    """Both backtests of every point of the seasons before ``current_season``."""
-    past = inp.past_points(current_season)
-    return fits.backtests(series.final_values(past), lookback)
+def backtested(inp: Inputs, current_season: int = CURRENT_SEASON, lookback: int = fits.DEFAULT_LOOKBACK, last_day: int | None = None) -> DataFrame:
+    """Both backtests of every point of the seasons before ``current_season``, up to the active day ``last_day`` if given.
+
+    A line is fitted to the days before it only, so later points matter for the final totals alone.
+    """
+    points = series.final_values(inp.past_points(current_season))
+    return fits.backtests(points if last_day is None else points.filter(F.col("active_day") <= last_day), lookback)
 
 
 def backtest_expanding(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:
@@ -85,7 +88,7 @@ def residual_table(spark: SparkSession, data_dir: str, current_season: int = CUR
 
 
 def blend_sweep(spark: SparkSession, data_dir: str, day: int = 32) -> DataFrame:
-    return fits.blend_sweep(residuals(Inputs(spark, data_dir)), day)
+    return fits.blend_sweep(fits.residual_table(backtested(Inputs(spark, data_dir), last_day=day)), day)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, current_season: int = CURRENT_SEASON) -> DataFrame:

@@ -6,6 +6,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -55,10 +56,11 @@ def test_lazy_jobs_read_the_feed_once(spark, new_feed, job):
 
 
 def test_only_the_backtests_asked_for_are_computed(spark, data_root):
-    """The band needs no line through the last days, which alone uses ranges."""
+    """The band needs no line through the last days, which alone uses ranges; a blend on a day needs no fits after it."""
     data = f"{data_root}/sf0.001"
     assert "RangeFrame" in plan_text(series_jobs.backtest_trailing(spark, data))
     assert "RangeFrame" not in plan_text(series_jobs.residual_band(spark, data))
+    assert re.search(r"active_day#\d+ <= 32\b", plan_text(series_jobs.blend_sweep(spark, data)))
 
 
 def test_simulated_standings_shuffle_once(spark, data_root):
